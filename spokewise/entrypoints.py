@@ -1,12 +1,14 @@
 """Runnable queries: each function takes a Spark session and a folder of Parquet tables
 (``<folder>/<table>.parquet``) and returns the query's result as a DataFrame.
+
+The functions read the tables lazily; nothing runs until the result is used.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokewise.plans import reports
+from spokewise.plans import customers, extracts, inventory, quality, reports, sales, shipping, views
 from spokewise.tables import read_tables
 
 
@@ -68,3 +70,191 @@ def yoy_growth(spark: SparkSession, path: str) -> DataFrame:
 
 def sell_through(spark: SparkSession, path: str) -> DataFrame:
     return reports.sell_through(read_tables(spark, path))
+
+
+def vw_order_details(spark: SparkSession, path: str) -> DataFrame:
+    return views.vw_order_details(read_tables(spark, path))
+
+
+def vw_store_kpis(spark: SparkSession, path: str) -> DataFrame:
+    return views.vw_store_kpis(read_tables(spark, path))
+
+
+def vw_monthly_revenue(spark: SparkSession, path: str) -> DataFrame:
+    return views.vw_monthly_revenue(read_tables(spark, path))
+
+
+def vw_staff_leaderboard(spark: SparkSession, path: str) -> DataFrame:
+    return views.vw_staff_leaderboard(read_tables(spark, path))
+
+
+def vw_inventory_health(spark: SparkSession, path: str) -> DataFrame:
+    return views.vw_inventory_health(read_tables(spark, path))
+
+
+def vw_customer_ltv(spark: SparkSession, path: str) -> DataFrame:
+    return views.vw_customer_ltv(read_tables(spark, path))
+
+
+def register_views(spark: SparkSession, path: str) -> DataFrame:
+    return views.register_views(read_tables(spark, path))
+
+
+def sales_master(spark: SparkSession, path: str) -> DataFrame:
+    return sales.sales_master(read_tables(spark, path))
+
+
+def completed_sales(spark: SparkSession, path: str) -> DataFrame:
+    return sales.completed_sales(read_tables(spark, path))
+
+
+def sales_row_counts(spark: SparkSession, path: str) -> DataFrame:
+    return sales.sales_row_counts(read_tables(spark, path))
+
+
+def kpi_dashboard(spark: SparkSession, path: str) -> DataFrame:
+    return sales.kpi_dashboard(read_tables(spark, path))
+
+
+def completed_store_revenue(spark: SparkSession, path: str) -> DataFrame:
+    return sales.completed_store_revenue(read_tables(spark, path))
+
+
+def completed_monthly_trend(spark: SparkSession, path: str) -> DataFrame:
+    return sales.completed_monthly_trend(read_tables(spark, path))
+
+
+def completed_brand_revenue(spark: SparkSession, path: str) -> DataFrame:
+    return sales.completed_brand_revenue(read_tables(spark, path))
+
+
+def brand_unit_share(spark: SparkSession, path: str) -> DataFrame:
+    return sales.brand_unit_share(read_tables(spark, path))
+
+
+def category_profitability(spark: SparkSession, path: str) -> DataFrame:
+    return sales.category_profitability(read_tables(spark, path))
+
+
+def completed_staff_performance(spark: SparkSession, path: str) -> DataFrame:
+    return sales.completed_staff_performance(read_tables(spark, path))
+
+
+def model_year_revenue(spark: SparkSession, path: str) -> DataFrame:
+    return sales.model_year_revenue(read_tables(spark, path))
+
+
+def top_products_by_revenue(spark: SparkSession, path: str) -> DataFrame:
+    return sales.top_products_by_revenue(read_tables(spark, path))
+
+
+def delayed_orders(spark: SparkSession, path: str) -> DataFrame:
+    return shipping.delayed_orders(read_tables(spark, path))
+
+
+def delay_summary(spark: SparkSession, path: str) -> DataFrame:
+    return shipping.delay_summary(read_tables(spark, path))
+
+
+def delay_histogram(spark: SparkSession, path: str) -> DataFrame:
+    return shipping.delay_histogram(read_tables(spark, path))
+
+
+def delays_by_store(spark: SparkSession, path: str) -> DataFrame:
+    return shipping.delays_by_store(read_tables(spark, path))
+
+
+def bi_delayed_shipments(spark: SparkSession, path: str) -> DataFrame:
+    return shipping.bi_delayed_shipments(read_tables(spark, path))
+
+
+def stock_detail(spark: SparkSession, path: str) -> DataFrame:
+    return inventory.stock_detail(read_tables(spark, path))
+
+
+def stock_by_store(spark: SparkSession, path: str) -> DataFrame:
+    return inventory.stock_by_store(read_tables(spark, path))
+
+
+def stock_status_distribution(spark: SparkSession, path: str) -> DataFrame:
+    return inventory.stock_status_distribution(read_tables(spark, path))
+
+
+def low_stock(spark: SparkSession, path: str) -> DataFrame:
+    return inventory.low_stock(read_tables(spark, path))
+
+
+def top_customer_states(spark: SparkSession, path: str) -> DataFrame:
+    return customers.top_customer_states(read_tables(spark, path))
+
+
+def top_customer_cities(spark: SparkSession, path: str) -> DataFrame:
+    return customers.top_customer_cities(read_tables(spark, path))
+
+
+def customer_ltv(spark: SparkSession, path: str) -> DataFrame:
+    return customers.customer_ltv(read_tables(spark, path))
+
+
+def top_customers_by_ltv(spark: SparkSession, path: str) -> DataFrame:
+    return customers.top_customers_by_ltv(read_tables(spark, path))
+
+
+def ltv_histogram(spark: SparkSession, path: str) -> DataFrame:
+    return customers.ltv_histogram(read_tables(spark, path))
+
+
+def bi_brand(spark: SparkSession, path: str) -> DataFrame:
+    return extracts.bi_brand(read_tables(spark, path))
+
+
+def bi_category(spark: SparkSession, path: str) -> DataFrame:
+    return extracts.bi_category(read_tables(spark, path))
+
+
+def bi_monthly_trend(spark: SparkSession, path: str) -> DataFrame:
+    return extracts.bi_monthly_trend(read_tables(spark, path))
+
+
+def bi_product(spark: SparkSession, path: str) -> DataFrame:
+    return extracts.bi_product(read_tables(spark, path))
+
+
+def bi_staff(spark: SparkSession, path: str) -> DataFrame:
+    return extracts.bi_staff(read_tables(spark, path))
+
+
+def bi_store(spark: SparkSession, path: str) -> DataFrame:
+    return extracts.bi_store(read_tables(spark, path))
+
+
+def integrity_checks(spark: SparkSession, path: str) -> DataFrame:
+    return quality.integrity_checks(read_tables(spark, path))
+
+
+def constraint_audit(spark: SparkSession, path: str) -> DataFrame:
+    return quality.constraint_audit(read_tables(spark, path))
+
+
+def table_profile(spark: SparkSession, path: str) -> DataFrame:
+    return quality.table_profile(read_tables(spark, path))
+
+
+def describe_orders(spark: SparkSession, path: str) -> DataFrame:
+    return quality.describe_orders(read_tables(spark, path))
+
+
+def describe_order_items(spark: SparkSession, path: str) -> DataFrame:
+    return quality.describe_order_items(read_tables(spark, path))
+
+
+def approx_describe_order_lines(spark: SparkSession, path: str) -> DataFrame:
+    return quality.approx_describe_order_lines(read_tables(spark, path))
+
+
+def status_distribution(spark: SparkSession, path: str) -> DataFrame:
+    return quality.status_distribution(read_tables(spark, path))
+
+
+def order_date_range(spark: SparkSession, path: str) -> DataFrame:
+    return quality.order_date_range(read_tables(spark, path))

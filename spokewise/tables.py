@@ -49,7 +49,7 @@ class Tables:
 
     spark: SparkSession
     frames: dict[str, DataFrame]
-    _row_counts: dict[str, int] = field(default_factory=dict)
+    _sizes: dict[str, int] = field(default_factory=dict)
     _clean: dict[str, DataFrame] = field(default_factory=dict)
 
     def raw(self, name: str) -> DataFrame:
@@ -77,10 +77,10 @@ class Tables:
         For file sources this is the size of the files read, an upper bound of what a filtered
         or projected derivative holds on disk. Cached per bundle.
         """
-        if name not in self._row_counts:
+        if name not in self._sizes:
             stats = self.raw(name)._jdf.queryExecution().optimizedPlan().stats()
-            self._row_counts[name] = int(stats.sizeInBytes().toString())
-        return self._row_counts[name]
+            self._sizes[name] = int(str(stats.sizeInBytes()))
+        return self._sizes[name]
 
     def broadcast_limit(self) -> int:
         return int(self.spark.conf.get(BROADCAST_LIMIT_CONF, str(BROADCAST_BYTE_LIMIT)))
