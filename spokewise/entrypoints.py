@@ -258,3 +258,38 @@ def status_distribution(spark: SparkSession, path: str) -> DataFrame:
 
 def order_date_range(spark: SparkSession, path: str) -> DataFrame:
     return quality.order_date_range(read_tables(spark, path))
+
+
+def _fresh_state_dir(spark: SparkSession, job: str) -> str:
+    """A new folder for one run's job state, under the shared checkpoint folder."""
+    import uuid
+
+    from spokewise.session import scratch_path
+
+    return scratch_path(spark, "spokewise", f"{job}-{uuid.uuid4().hex[:12]}")
+
+
+def streaming_store_revenue(spark: SparkSession, path: str) -> DataFrame:
+    """Per-store totals kept current from order lines read as a file stream (whole table)."""
+    from spokewise.streaming import sales_stream
+
+    t = read_tables(spark, path)
+    lines = sales_stream.line_stream(spark, sales_stream.file_glob(path, "order_lines.parquet"))
+    return sales_stream.run_store_revenue(t, lines, _fresh_state_dir(spark, "store_revenue"))
+
+
+def streaming_daily_sales(spark: SparkSession, path: str) -> DataFrame:
+    """Per-day totals kept current from order lines read as a file stream (whole table)."""
+    from spokewise.streaming import sales_stream
+
+    t = read_tables(spark, path)
+    lines = sales_stream.line_stream(spark, sales_stream.file_glob(path, "order_lines.parquet"))
+    return sales_stream.run_daily_sales(t, lines, _fresh_state_dir(spark, "daily_sales"))
+
+
+def streaming_shipment_alerts(spark: SparkSession, path: str) -> DataFrame:
+    """Late-shipment alerts from order headers read as a file stream (whole table)."""
+    from spokewise.streaming import sales_stream
+
+    headers = sales_stream.header_stream(spark, sales_stream.file_glob(path, "order_headers.parquet"))
+    return sales_stream.run_shipment_alerts(spark, headers, _fresh_state_dir(spark, "shipment_alerts"))
