@@ -293,3 +293,120 @@ def streaming_shipment_alerts(spark: SparkSession, path: str) -> DataFrame:
 
     headers = sales_stream.header_stream(spark, sales_stream.file_glob(path, "order_headers.parquet"))
     return sales_stream.run_shipment_alerts(spark, headers, _fresh_state_dir(spark, "shipment_alerts"))
+
+
+def derive_clean_columns(spark: SparkSession, path: str) -> DataFrame:
+    """Distinct order lines with exact line revenue (staff and customer names are derived alike)."""
+    from spokewise.plans import scorecards
+
+    return scorecards.clean_order_lines(read_tables(spark, path))
+
+
+def store_scorecard(spark: SparkSession, path: str) -> DataFrame:
+    from spokewise.plans import scorecards
+
+    return scorecards.store_scorecard(read_tables(spark, path))
+
+
+def product_performance(spark: SparkSession, path: str) -> DataFrame:
+    from spokewise.plans import scorecards
+
+    return scorecards.product_performance(read_tables(spark, path))
+
+
+def approx_distinct_buyers_by_month(spark: SparkSession, path: str) -> DataFrame:
+    from spokewise.plans import approximate
+
+    return approximate.approx_distinct_buyers_by_month(read_tables(spark, path))
+
+
+def approx_order_value_quartiles(spark: SparkSession, path: str) -> DataFrame:
+    from spokewise.plans import approximate
+
+    return approximate.approx_order_value_quartiles(read_tables(spark, path))
+
+
+def segment_features(spark: SparkSession, path: str) -> DataFrame:
+    from spokewise.plans import segmentation
+
+    return segmentation.segment_features_of(read_tables(spark, path))
+
+
+def kmeans_sweep(spark: SparkSession, path: str) -> DataFrame:
+    """Cost and silhouette for k = 2..7, best of ten seeded starts each."""
+    from spokewise.plans import segmentation
+
+    return segmentation.kmeans_sweep_of(read_tables(spark, path))
+
+
+def customer_segments(spark: SparkSession, path: str) -> DataFrame:
+    from spokewise.plans import segmentation
+
+    return segmentation.customer_segments_of(read_tables(spark, path))
+
+
+def raw_extract_load(spark: SparkSession, path: str) -> DataFrame:
+    """Load the raw extracts into typed and quarantine tables in a fresh folder."""
+    from spokewise.sources.raw_load import raw_extract_load as load
+
+    return load(read_tables(spark, path), _fresh_state_dir(spark, "raw_extract_load"))
+
+
+def create_typed_tables(spark: SparkSession, path: str) -> DataFrame:
+    """Create and fill a fresh store database twice; the second run must add nothing.
+
+    Returns ``table_name, row_count`` after the second run. The database lives in a new folder
+    under the shared checkpoint folder.
+    """
+    import uuid
+
+    from spokewise.sources.catalog import create_typed_tables as create
+    from spokewise.sources.catalog import table_row_counts
+
+    t = read_tables(spark, path)
+    database = f"store_{uuid.uuid4().hex[:12]}"
+    location = _fresh_state_dir(spark, "store_database")
+    create(t, database, location)
+    create(t, database, location)
+    return table_row_counts(spark, database)
+
+
+def export_insights(spark: SparkSession, path: str) -> DataFrame:
+    from spokewise.sources.exports import export_insights as export
+
+    return export(read_tables(spark, path), _fresh_state_dir(spark, "insights"))
+
+
+def export_bi_extracts(spark: SparkSession, path: str) -> DataFrame:
+    from spokewise.sources.exports import export_bi_extracts as export
+
+    return export(read_tables(spark, path), _fresh_state_dir(spark, "bi_extracts"))
+
+
+def sql_reporting_job(spark: SparkSession, path: str) -> DataFrame:
+    """The SQL reporting run against a fresh store database; returns the integrity checks."""
+    import uuid
+
+    from spokewise.plans import jobs
+
+    t = read_tables(spark, path)
+    base = _fresh_state_dir(spark, "sql_reporting")
+    return jobs.sql_reporting_job(t, f"store_{uuid.uuid4().hex[:12]}", f"{base}/reports", f"{base}/database")
+
+
+def notebook_insights_job(spark: SparkSession, path: str) -> DataFrame:
+    from spokewise.plans import jobs
+
+    return jobs.notebook_insights_job(read_tables(spark, path), _fresh_state_dir(spark, "notebook_insights"))
+
+
+def bi_extract_job(spark: SparkSession, path: str) -> DataFrame:
+    from spokewise.plans import jobs
+
+    return jobs.bi_extract_job(read_tables(spark, path), _fresh_state_dir(spark, "bi_extract_job"))
+
+
+def customer_segmentation_job(spark: SparkSession, path: str) -> DataFrame:
+    from spokewise.plans import jobs
+
+    return jobs.customer_segmentation_job(read_tables(spark, path), _fresh_state_dir(spark, "segmentation"))
