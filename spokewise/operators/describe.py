@@ -131,6 +131,8 @@ def _exact_quartiles(values: DataFrame, measures: list[Measure], first, accuracy
             pos = q * (n - 1)
             positions[(i, j)] = pos
             brackets.append(_Bracket(i, int(pos), float(approx[2 * j]), float(approx[2 * j + 1])))
+    if not brackets:
+        return {}
     _count_brackets(values, brackets, first)
     for _ in range(8):
         wide = [b for b in brackets if b.inside > max_bracket]

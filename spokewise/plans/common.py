@@ -43,8 +43,9 @@ def order_rollup(t: Tables) -> DataFrame:
 
 def orders_of(t: Tables, completed: bool = False) -> DataFrame:
     """Clean order headers, optionally only completed ones."""
-    o = t.orders
-    return o.filter(F.col("order_status") == COMPLETED) if completed else o
+    if completed:
+        return t.clean_where("order_headers", F.col("order_status") == COMPLETED)
+    return t.orders
 
 
 def stores_dim(t: Tables, prefix: str = "") -> DataFrame:

@@ -144,7 +144,7 @@ def category_profitability(t: Tables) -> DataFrame:
         "products",
         t.clean("products").join(t.dim("categories"), "category_id").select("product_id", "category_name"),
     )
-    done = t.orders.filter(F.col("order_status") == COMPLETED).select("order_id")
+    done = t.clean_where("order_headers", F.col("order_status") == COMPLETED).select("order_id")
     lines = measured_lines(t).join(done, "order_id", "left_semi").join(cats, "product_id")
     return (
         lines.groupBy("category_name")

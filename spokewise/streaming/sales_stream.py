@@ -66,20 +66,20 @@ def order_deltas(lines: DataFrame) -> DataFrame:
     return fresh.unionByName(first)
 
 
-LINE_TOTALS = [
-    F.sum(F.col("new_order").cast("long")).alias("orders"),
-    F.sum("quantity").alias("units"),
-    F.count("quantity").alias("units_n"),
-    F.sum("net_e4").alias("net_e4"),
-    F.count("net_e4").alias("net_n"),
-]
-TOTALS = [
-    F.sum("orders").alias("orders"),
-    F.sum("units").alias("units"),
-    F.sum("units_n").alias("units_n"),
-    F.sum("net_e4").alias("net_e4"),
-    F.sum("net_n").alias("net_n"),
-]
+def _line_totals() -> list:
+    """Aggregates of delta rows: new orders, units, net and the counts of known terms."""
+    return [
+        F.sum(F.col("new_order").cast("long")).alias("orders"),
+        F.sum("quantity").alias("units"),
+        F.count("quantity").alias("units_n"),
+        F.sum("net_e4").alias("net_e4"),
+        F.count("net_e4").alias("net_n"),
+    ]
+
+
+def _totals() -> list:
+    """Aggregates that add running totals together."""
+    return [F.sum(c).alias(c) for c in ("orders", "units", "units_n", "net_e4", "net_n")]
 
 
 def _latest_before(spark: SparkSession, root: str, version: int) -> str | None:
@@ -97,10 +97,10 @@ def _totals_writer(orders: DataFrame, keys: list[str], root: str):
         _, committed = _versions(spark, root)
         if version in committed:
             return  # a replay of a batch whose totals are already written
-        grouped = deltas.join(orders, "order_id").groupBy(*keys).agg(*LINE_TOTALS)
+        grouped = deltas.join(orders, "order_id").groupBy(*keys).agg(*_line_totals())
         prev = _latest_before(spark, root, version)
         if prev is not None:
-            grouped = spark.read.parquet(prev).unionByName(grouped).groupBy(*keys).agg(*TOTALS)
+            grouped = spark.read.parquet(prev).unionByName(grouped).groupBy(*keys).agg(*_totals())
         grouped.write.mode("errorifexists").parquet(new_version_path(spark, root, version))
 
     return write

@@ -71,6 +71,14 @@ class Tables:
             self._clean[name] = df
         return self._clean[name]
 
+    def clean_where(self, name: str, condition) -> DataFrame:
+        """Clean rows of a table that satisfy ``condition``, filtered before deduplication.
+
+        Repeated rows are whole-row copies, so filtering first gives the same rows while letting
+        the condition reach the file scan.
+        """
+        return self.raw(name).filter(condition).dropDuplicates(list(PRIMARY_KEYS[name]))
+
     def stored_bytes(self, name: str) -> int:
         """Size of the raw table as Spark's plan statistics estimate it (no job is run).
 
