@@ -123,11 +123,14 @@ class Tables:
 
 
 def read_tables(spark: SparkSession, path: str, fmt: str = "parquet") -> Tables:
-    """Read the nine tables stored as ``<path>/<table>.<fmt>`` and bind their schemas by name."""
+    """Read the nine tables stored as ``<path>/<table>.<fmt>`` with their declared schemas.
+
+    Parquet columns are matched by name, so the files' column order does not matter; giving the
+    schema up front spares reading every file footer while the plan is built.
+    """
     frames = {}
     for name in TABLE_NAMES:
-        df = spark.read.format(fmt).load(f"{path.rstrip('/')}/{name}.{fmt}")
-        frames[name] = bind_schema(df, name)
+        frames[name] = spark.read.schema(SCHEMAS[name]).format(fmt).load(f"{path.rstrip('/')}/{name}.{fmt}")
     return Tables(spark, frames)
 
 
