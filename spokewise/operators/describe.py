@@ -11,8 +11,10 @@ Rather than sorting the column or gathering it in one task, they are found by br
 2. a second pass counts, with plain conditional counts, the values under each bracket and inside
    it, which fixes the rank of every bracketed value;
 3. while a bracket still holds more than ``max_bracket`` values it is narrowed the same way
-   within itself; then the (value, frequency) pairs inside the brackets, at most ``max_bracket``
-   per bracket, are fetched and the two order statistics read off.
+   within itself, until its bounds stop moving (a bracket held by a few heavily repeated values
+   cannot shrink, and needs no fetch of many pairs); then the (value, frequency) pairs inside the
+   brackets are fetched and the two order statistics read off. A bracket of one value needs no
+   fetch.
 
 Every pass is a scan with partial aggregation; no shuffle of raw rows and no global sort occurs.
 The approximate mode stops after step 1 and reports ``percentile_approx`` values directly.
@@ -71,6 +73,7 @@ class _Bracket:
     hi: float
     below: int = 0  # values strictly under lo
     inside: int = 0  # values in [lo, hi]
+    settled: bool = False  # narrowing no longer moves the bounds
 
 
 def describe(df: DataFrame, measures: list[Measure], exact: bool = True,
@@ -135,10 +138,13 @@ def _exact_quartiles(values: DataFrame, measures: list[Measure], first, accuracy
         return {}
     _count_brackets(values, brackets, first)
     for _ in range(8):
-        wide = [b for b in brackets if b.inside > max_bracket]
+        wide = [b for b in brackets if b.lo < b.hi and b.inside > max_bracket and not b.settled]
         if not wide:
             break
+        before = [(b.lo, b.hi) for b in wide]
         _narrow(values, wide, accuracy)
+        for b, old in zip(wide, before):
+            b.settled = (b.lo, b.hi) == old
         _count_brackets(values, wide, first)
     stats = _order_statistics(values, brackets)
     out: dict[int, list[float | None]] = {}
@@ -189,8 +195,16 @@ def _narrow(values: DataFrame, brackets: list[_Bracket], accuracy: int) -> None:
         b.lo, b.hi = float(lo), float(hi)
 
 
-def _order_statistics(values: DataFrame, brackets: list[_Bracket]) -> list[tuple[float, float]]:
-    """Fetch (value, frequency) pairs inside each bracket and read the two order statistics."""
+def _order_statistics(values: DataFrame, all_brackets: list[_Bracket]) -> list[tuple[float, float]]:
+    """Fetch (value, frequency) pairs inside each bracket and read the two order statistics.
+
+    A bracket holding a single value answers both statistics without a fetch.
+    """
+    answers: dict[int, tuple[float, float]] = {i: (b.lo, b.lo) for i, b in enumerate(all_brackets) if b.lo == b.hi}
+    todo = [i for i in range(len(all_brackets)) if i not in answers]
+    if not todo:
+        return [answers[i] for i in range(len(all_brackets))]
+    brackets = [all_brackets[i] for i in todo]
     tagged = F.explode(
         F.filter(
             F.array(
@@ -209,11 +223,10 @@ def _order_statistics(values: DataFrame, brackets: list[_Bracket]) -> list[tuple
     per_bracket: dict[int, list[tuple[float, int]]] = {}
     for r in freq.collect():
         per_bracket.setdefault(int(r["k"]), []).append((float(r["v"]), int(r["f"])))
-    out = []
     for k, b in enumerate(brackets):
         pairs = sorted(per_bracket.get(k, []))
-        out.append((_at(pairs, b.rank - b.below), _at(pairs, b.rank + 1 - b.below, fallback=True)))
-    return out
+        answers[todo[k]] = (_at(pairs, b.rank - b.below), _at(pairs, b.rank + 1 - b.below, fallback=True))
+    return [answers[i] for i in range(len(all_brackets))]
 
 
 def _at(pairs: list[tuple[float, int]], rank: int, fallback: bool = False) -> float:

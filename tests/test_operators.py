@@ -52,6 +52,15 @@ def test_exact_quartiles_match_numpy(spark, max_bracket):
         assert row["min"] == x.min() and row["max"] == x.max()
 
 
+def test_exact_quartiles_of_a_few_heavily_repeated_values(spark):
+    rng = np.random.default_rng(11)
+    values = np.concatenate([np.full(4000, 2.0), rng.choice([0.0, 0.05, 0.1, 0.2], 3000), [7.5]])
+    pdf = pd.DataFrame({"v": values})
+    got = describe(spark.createDataFrame(pdf), [numeric("v")], exact=True, accuracy=100, max_bracket=50).first()
+    for name, q in (("p25", 0.25), ("p50", 0.5), ("p75", 0.75)):
+        assert got[name] == pytest.approx(np.quantile(values, q), rel=1e-12, abs=1e-9)
+
+
 def test_describe_of_an_empty_column_is_null(spark):
     df = spark.createDataFrame([(None,), (None,)], "v double")
     row = describe(df, [numeric("v")]).first()
