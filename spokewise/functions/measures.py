@@ -80,8 +80,15 @@ def avg_discount_pct(places: int | None, discount: str = "discount") -> Column:
     With ``places`` the mean is rounded half away from zero exactly and typed
     ``decimal(38,places)``; with ``None`` it is an unrounded double. Null when no discount is known.
     """
-    cents = F.sum(F.col(discount) * F.lit(100)).cast("long")
-    n = F.count(discount)
+    return discount_pct_of(F.sum(F.col(discount) * F.lit(100)).cast("long"), F.count(discount), places)
+
+
+def discount_pct_of(cents: str | Column, n: str | Column, places: int | None) -> Column:
+    """100 x mean discount from a total of discount hundredths and a count of known discounts.
+
+    The additive form of ``avg_discount_pct``, for means taken over rollups; same rounding.
+    """
+    cents, n = _c(cents), _c(n)
     if places is None:
         return (cents.cast("double") / F.when(n > 0, n)).alias("avg_discount_pct")
     return rounded_ratio(cents, n, places)

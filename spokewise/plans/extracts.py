@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokewise.functions.measures import avg_discount_pct, money_sum
-from spokewise.plans.sales import completed_sales
+from spokewise.functions.measures import discount_pct_of, money_sum
+from spokewise.plans.sales import completed_sales, totals_by
 from spokewise.plans.shipping import bi_delayed_shipments
 from spokewise.tables import Tables
 
@@ -28,13 +28,13 @@ def bi_category(t: Tables) -> DataFrame:
     """Orders (an order spanning categories counts in each), units, net revenue and mean discount
     per category; revenue descending."""
     return (
-        completed_sales(t)
-        .groupBy("category_name")
-        .agg(
-            F.countDistinct("order_id").alias("Orders"),
-            F.sum("quantity").cast("long").alias("Units"),
-            money_sum("revenue").alias("Net_Revenue"),
-            avg_discount_pct(2).alias("Avg_Discount"),
+        totals_by(completed_sales(t), ["category_name"])
+        .select(
+            "category_name",
+            F.col("orders").alias("Orders"),
+            F.col("units").alias("Units"),
+            F.col("revenue").alias("Net_Revenue"),
+            discount_pct_of("disc_cents", "disc_n", 2).alias("Avg_Discount"),
         )
         .orderBy(F.desc("Net_Revenue"))
     )
@@ -43,14 +43,10 @@ def bi_category(t: Tables) -> DataFrame:
 def bi_monthly_trend(t: Tables) -> DataFrame:
     """Revenue, orders and units per yyyy-MM month, the key last; chronological."""
     s = completed_sales(t).filter(F.col("order_date").isNotNull())
+    s = s.withColumn("Month", F.date_format("order_date", "yyyy-MM"))
     return (
-        s.groupBy(F.date_format("order_date", "yyyy-MM").alias("Month"))
-        .agg(
-            money_sum("revenue").alias("Revenue"),
-            F.countDistinct("order_id").alias("Orders"),
-            F.sum("quantity").cast("long").alias("Units"),
-        )
-        .select("Revenue", "Orders", "Units", "Month")
+        totals_by(s, ["Month"])
+        .select(F.col("revenue").alias("Revenue"), F.col("orders").alias("Orders"), F.col("units").alias("Units"), "Month")
         .orderBy("Month")
     )
 
@@ -68,11 +64,12 @@ def bi_product(t: Tables) -> DataFrame:
 
 def bi_staff(t: Tables) -> DataFrame:
     """Orders handled and net revenue per employee name and order store; namesakes merge."""
+    s = completed_sales(t).filter(F.col("staff_name").isNotNull())
     return (
-        completed_sales(t)
-        .filter(F.col("staff_name").isNotNull())
-        .groupBy("staff_name", "store_name")
-        .agg(F.countDistinct("order_id").alias("Orders_Handled"), money_sum("revenue").alias("Net_Revenue"))
+        totals_by(s, ["staff_name", "store_name"])
+        .select(
+            "staff_name", "store_name", F.col("orders").alias("Orders_Handled"), F.col("revenue").alias("Net_Revenue")
+        )
         .orderBy(F.desc("Net_Revenue"))
     )
 
@@ -80,13 +77,15 @@ def bi_staff(t: Tables) -> DataFrame:
 def bi_store(t: Tables) -> DataFrame:
     """Orders, units, net revenue and mean discount per store (name, city, state); name ascending."""
     return (
-        completed_sales(t)
-        .groupBy("store_name", "store_city", "store_state")
-        .agg(
-            F.countDistinct("order_id").alias("Total_Orders"),
-            F.sum("quantity").cast("long").alias("Units_Sold"),
-            money_sum("revenue").alias("Net_Revenue"),
-            avg_discount_pct(2).alias("Avg_Discount"),
+        totals_by(completed_sales(t), ["store_name", "store_city", "store_state"])
+        .select(
+            "store_name",
+            "store_city",
+            "store_state",
+            F.col("orders").alias("Total_Orders"),
+            F.col("units").alias("Units_Sold"),
+            F.col("revenue").alias("Net_Revenue"),
+            discount_pct_of("disc_cents", "disc_n", 2).alias("Avg_Discount"),
         )
         .orderBy("store_name")
     )

@@ -82,10 +82,34 @@ def kpi_dashboard(t: Tables) -> DataFrame:
     return _one_row(stacked.select(*order))
 
 
+def totals_by(s: DataFrame, keys: list[str]) -> DataFrame:
+    """Revenue, orders, units and discount sums of sales rows per group of ``keys``.
+
+    Rows are first summed per (order, keys) inside the ``order_id`` partitioning the sales rows
+    already have, which adds no exchange; each such row is one order of the group, so orders are
+    a plain count after the one shuffle of order-grain rows, not a distinct count over lines.
+    Columns: keys, ``revenue`` (exact), ``orders``, ``units``, ``disc_cents`` and ``disc_n``
+    (the additive parts of the mean discount, see ``discount_pct_of``).
+    """
+    per_order = s.groupBy("order_id", *keys).agg(
+        money_sum("revenue").alias("revenue"),
+        F.sum("quantity").cast("long").alias("units"),
+        F.sum(F.col("discount") * F.lit(100)).cast("long").alias("disc_cents"),
+        F.count("discount").alias("disc_n"),
+    )
+    return per_order.groupBy(*keys).agg(
+        money_sum("revenue").alias("revenue"),
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("units").cast("long").alias("units"),
+        F.sum("disc_cents").cast("long").alias("disc_cents"),
+        F.sum("disc_n").cast("long").alias("disc_n"),
+    )
+
+
 def _completed_by(t: Tables, keys: list[str], with_orders: bool = True, with_units: bool = True) -> DataFrame:
-    aggs = [money_sum("revenue").alias("revenue")]
     if with_orders:
-        aggs.append(F.countDistinct("order_id").alias("orders"))
+        return totals_by(completed_sales(t), keys)
+    aggs = [money_sum("revenue").alias("revenue")]
     if with_units:
         aggs.append(F.sum("quantity").cast("long").alias("units"))
     return completed_sales(t).groupBy(*keys).agg(*aggs)
@@ -108,11 +132,8 @@ def completed_store_revenue(t: Tables) -> DataFrame:
 def completed_monthly_trend(t: Tables) -> DataFrame:
     """Completed revenue and orders per month, keyed by the month's first day; chronological."""
     s = completed_sales(t).filter(F.col("order_date").isNotNull())
-    return (
-        s.groupBy(F.trunc("order_date", "month").alias("month"))
-        .agg(money_sum("revenue").alias("revenue"), F.countDistinct("order_id").alias("orders"))
-        .orderBy("month")
-    )
+    s = s.withColumn("month", F.trunc("order_date", "month"))
+    return totals_by(s, ["month"]).select("month", "revenue", "orders").orderBy("month")
 
 
 def completed_brand_revenue(t: Tables) -> DataFrame:
@@ -163,8 +184,8 @@ def completed_staff_performance(t: Tables) -> DataFrame:
     """Completed orders and revenue per employee name and order store; namesakes merge."""
     s = completed_sales(t).filter(F.col("staff_name").isNotNull())
     return (
-        s.groupBy("staff_name", "store_name")
-        .agg(F.countDistinct("order_id").alias("orders_handled"), money_sum("revenue").alias("revenue"))
+        totals_by(s, ["staff_name", "store_name"])
+        .select("staff_name", "store_name", F.col("orders").alias("orders_handled"), "revenue")
         .orderBy(F.desc("revenue"))
     )
 
