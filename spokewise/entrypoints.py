@@ -314,6 +314,24 @@ def product_performance(spark: SparkSession, path: str) -> DataFrame:
     return scorecards.product_performance(read_tables(spark, path))
 
 
+def repeat_purchase_rate(spark: SparkSession, path: str) -> DataFrame:
+    from spokewise.plans import behaviour
+
+    return behaviour.repeat_purchase_rate(read_tables(spark, path))
+
+
+def discount_depth_by_brand(spark: SparkSession, path: str) -> DataFrame:
+    from spokewise.plans import behaviour
+
+    return behaviour.discount_depth_by_brand(read_tables(spark, path))
+
+
+def staff_store_crossover(spark: SparkSession, path: str) -> DataFrame:
+    from spokewise.plans import behaviour
+
+    return behaviour.staff_store_crossover(read_tables(spark, path))
+
+
 def approx_distinct_buyers_by_month(spark: SparkSession, path: str) -> DataFrame:
     from spokewise.plans import approximate
 
