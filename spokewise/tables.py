@@ -7,9 +7,9 @@
   whole-row copies, so deduplicating on the key equals a whole-row distinct and hashes fewer
   columns. Order lines are hash-partitioned by ``order_id`` before deduplication, so the same
   exchange serves the join to their orders and any per-order rollup: lines are shuffled once.
-* ``dim(name)``: a clean dimension, marked for broadcast only when its raw row count, read from
-  Parquet metadata, is under a limit; above it the join stays a shuffle join (and adaptive
-  execution may still choose a broadcast at run time).
+* ``dim(name)``: a clean dimension, marked for broadcast only when the stored size of its raw
+  table, as Spark's plan statistics report it, is under a limit; above it the join stays a
+  shuffle join (and adaptive execution may still choose a broadcast at run time).
 """
 
 from __future__ import annotations
