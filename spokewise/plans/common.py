@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokewise.functions.measures import disc, full_name, gross, net
+from spokewise.functions.measures import SUM_MONEY, disc, full_name, gross, net
 from spokewise.schema import COMPLETED
 from spokewise.tables import Tables
 
@@ -86,27 +86,61 @@ def product_dim(t: Tables, brand: bool = True, category: bool = True) -> DataFra
     return t.dim("products", p)
 
 
-def sales_lines(t: Tables, completed: bool = False) -> DataFrame:
-    """The wide sales table: lines joined to their order, customer, store, staff, product, brand
-    and category on ids. Null or unmatched ids drop out.
-
-    Orders meet their customers, stores and staff at order grain, before the lines are attached,
-    so the large customer join moves one row per order rather than one per line.
-    """
-    o = orders_of(t, completed)
-    o = (
-        o.join(customer_dim(t), "customer_id")
+def sales_orders(t: Tables, completed: bool = False) -> DataFrame:
+    """The order side of the wide sales table: orders joined to their customer, store and staff
+    on ids, at order grain, so the large customer join moves one row per order. Null or
+    unmatched ids drop out."""
+    return (
+        orders_of(t, completed)
+        .join(customer_dim(t), "customer_id")
         .join(stores_dim(t, prefix="store_"), "store_id")
         .join(staff_dim(t), "staff_id")
     )
-    p = t.dim(
+
+
+def sales_products(t: Tables) -> DataFrame:
+    """The product side of the wide sales table: products with a matching brand and category."""
+    return t.dim(
         "products",
         t.clean("products")
         .join(t.dim("brands"), "brand_id")
         .join(t.dim("categories"), "category_id")
         .select("product_id", "product_name", "brand_id", "category_id", "model_year", "brand_name", "category_name"),
     )
-    lines = t.lines.withColumn("revenue", net()).join(p, "product_id")
+
+
+def sales_order_rollup(t: Tables, completed: bool = False) -> DataFrame:
+    """One row per order of the wide sales table: its order-side columns and the totals of its
+    lines whose product has a brand and category (``revenue`` exact, ``units``, and the additive
+    discount parts ``disc_cents`` and ``disc_n``).
+
+    Lines are summed per order with a map-side partial step before they shuffle, so what meets
+    the orders is one row per order; results grouped by order-side keys (store, staff, customer,
+    month) need nothing at line grain after that.
+    """
+    ids = t.dim("products", sales_products(t).select("product_id"))
+    per_order = (
+        t.lines.join(ids, "product_id", "left_semi")
+        .groupBy("order_id")
+        .agg(
+            F.sum(net()).cast(SUM_MONEY).alias("revenue"),
+            F.sum("quantity").cast("long").alias("units"),
+            F.sum(F.col("discount") * F.lit(100)).cast("long").alias("disc_cents"),
+            F.count("discount").alias("disc_n"),
+        )
+    )
+    return per_order.join(sales_orders(t, completed), "order_id")
+
+
+def sales_lines(t: Tables, completed: bool = False) -> DataFrame:
+    """The wide sales table: lines joined to their order, customer, store, staff, product, brand
+    and category on ids. Null or unmatched ids drop out.
+
+    Orders meet their customers, stores and staff at order grain, before the lines are attached,
+    so the large customer join moves one row per order rather than one per line.
+    """
+    o = sales_orders(t, completed)
+    lines = t.lines.withColumn("revenue", net()).join(sales_products(t), "product_id")
     return lines.join(o, "order_id").select(
         "order_id",
         "customer_id",

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.functions.measures import discount_pct_of, money_sum
-from spokewise.plans.sales import completed_sales, totals_by
+from spokewise.plans.sales import completed_orders, completed_sales, order_totals, totals_by
 from spokewise.plans.shipping import bi_delayed_shipments
 from spokewise.tables import Tables
 
@@ -42,10 +42,10 @@ def bi_category(t: Tables) -> DataFrame:
 
 def bi_monthly_trend(t: Tables) -> DataFrame:
     """Revenue, orders and units per yyyy-MM month, the key last; chronological."""
-    s = completed_sales(t).filter(F.col("order_date").isNotNull())
+    s = completed_orders(t).filter(F.col("order_date").isNotNull())
     s = s.withColumn("Month", F.date_format("order_date", "yyyy-MM"))
     return (
-        totals_by(s, ["Month"])
+        order_totals(s, ["Month"])
         .select(F.col("revenue").alias("Revenue"), F.col("orders").alias("Orders"), F.col("units").alias("Units"), "Month")
         .orderBy("Month")
     )
@@ -64,9 +64,9 @@ def bi_product(t: Tables) -> DataFrame:
 
 def bi_staff(t: Tables) -> DataFrame:
     """Orders handled and net revenue per employee name and order store; namesakes merge."""
-    s = completed_sales(t).filter(F.col("staff_name").isNotNull())
+    s = completed_orders(t).filter(F.col("staff_name").isNotNull())
     return (
-        totals_by(s, ["staff_name", "store_name"])
+        order_totals(s, ["staff_name", "store_name"])
         .select(
             "staff_name", "store_name", F.col("orders").alias("Orders_Handled"), F.col("revenue").alias("Net_Revenue")
         )
@@ -77,7 +77,7 @@ def bi_staff(t: Tables) -> DataFrame:
 def bi_store(t: Tables) -> DataFrame:
     """Orders, units, net revenue and mean discount per store (name, city, state); name ascending."""
     return (
-        totals_by(completed_sales(t), ["store_name", "store_city", "store_state"])
+        order_totals(completed_orders(t), ["store_name", "store_city", "store_state"])
         .select(
             "store_name",
             "store_city",

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokewise.functions.measures import SUM_MONEY, avg_discount_pct, money_sum, pct_of
-from spokewise.plans.common import measured_lines, sales_lines
+from spokewise.plans.common import measured_lines, sales_lines, sales_order_rollup
 from spokewise.schema import COMPLETED
 from spokewise.tables import Tables
 
@@ -85,9 +85,10 @@ def kpi_dashboard(t: Tables) -> DataFrame:
 def totals_by(s: DataFrame, keys: list[str]) -> DataFrame:
     """Revenue, orders, units and discount sums of sales rows per group of ``keys``.
 
-    Rows are first summed per (order, keys) inside the ``order_id`` partitioning the sales rows
-    already have, which adds no exchange; each such row is one order of the group, so orders are
-    a plain count after the one shuffle of order-grain rows, not a distinct count over lines.
+    For keys from the product side (brand, category). Rows are first summed per (order, keys)
+    inside the ``order_id`` partitioning the line-to-order join leaves; each such row is one order
+    of the group, so orders are a plain count after one shuffle of (order, key) rows, not a
+    distinct count over lines. Keys from the order side go through ``order_totals`` instead.
     Columns: keys, ``revenue`` (exact), ``orders``, ``units``, ``disc_cents`` and ``disc_n``
     (the additive parts of the mean discount, see ``discount_pct_of``).
     """
@@ -106,9 +107,25 @@ def totals_by(s: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def _completed_by(t: Tables, keys: list[str], with_orders: bool = True, with_units: bool = True) -> DataFrame:
-    if with_orders:
-        return totals_by(completed_sales(t), keys)
+def completed_orders(t: Tables) -> DataFrame:
+    """One row per order of completed sales, with its order-side columns and line totals."""
+    return sales_order_rollup(t, completed=True)
+
+
+def order_totals(per_order: DataFrame, keys: list) -> DataFrame:
+    """Revenue, orders, units and discount sums per group of order-side ``keys``, from order-grain
+    rows (``completed_orders``); the same columns as ``totals_by``, with orders a plain count."""
+    return per_order.groupBy(*keys).agg(
+        money_sum("revenue").alias("revenue"),
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("units").cast("long").alias("units"),
+        F.sum("disc_cents").cast("long").alias("disc_cents"),
+        F.sum("disc_n").cast("long").alias("disc_n"),
+    )
+
+
+def _completed_by(t: Tables, keys: list[str], with_units: bool = True) -> DataFrame:
+    """Revenue (and units) of completed sales per group of product-side ``keys``, at line grain."""
     aggs = [money_sum("revenue").alias("revenue")]
     if with_units:
         aggs.append(F.sum("quantity").cast("long").alias("units"))
@@ -118,7 +135,7 @@ def _completed_by(t: Tables, keys: list[str], with_orders: bool = True, with_uni
 def completed_store_revenue(t: Tables) -> DataFrame:
     """Completed revenue, orders and units per store name (stores sharing a name merge)."""
     return (
-        _completed_by(t, ["store_name"])
+        order_totals(completed_orders(t), ["store_name"])
         .select(
             "store_name",
             F.col("revenue").alias("total_revenue"),
@@ -131,15 +148,15 @@ def completed_store_revenue(t: Tables) -> DataFrame:
 
 def completed_monthly_trend(t: Tables) -> DataFrame:
     """Completed revenue and orders per month, keyed by the month's first day; chronological."""
-    s = completed_sales(t).filter(F.col("order_date").isNotNull())
+    s = completed_orders(t).filter(F.col("order_date").isNotNull())
     s = s.withColumn("month", F.trunc("order_date", "month"))
-    return totals_by(s, ["month"]).select("month", "revenue", "orders").orderBy("month")
+    return order_totals(s, ["month"]).select("month", "revenue", "orders").orderBy("month")
 
 
 def completed_brand_revenue(t: Tables) -> DataFrame:
     """Completed revenue and units per brand name; revenue descending."""
     return (
-        _completed_by(t, ["brand_name"], with_orders=False)
+        _completed_by(t, ["brand_name"])
         .select("brand_name", "revenue", "units")
         .orderBy(F.desc("revenue"))
     )
@@ -182,9 +199,9 @@ def category_profitability(t: Tables) -> DataFrame:
 
 def completed_staff_performance(t: Tables) -> DataFrame:
     """Completed orders and revenue per employee name and order store; namesakes merge."""
-    s = completed_sales(t).filter(F.col("staff_name").isNotNull())
+    s = completed_orders(t).filter(F.col("staff_name").isNotNull())
     return (
-        totals_by(s, ["staff_name", "store_name"])
+        order_totals(s, ["staff_name", "store_name"])
         .select("staff_name", "store_name", F.col("orders").alias("orders_handled"), "revenue")
         .orderBy(F.desc("revenue"))
     )

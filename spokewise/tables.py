@@ -5,8 +5,9 @@
 * ``raw(name)``: the table as read, bound to its declared schema by column name.
 * ``clean(name)``: the table with repeated rows removed. Rows that agree on the primary key are
   whole-row copies, so deduplicating on the key equals a whole-row distinct and hashes fewer
-  columns. Order lines are hash-partitioned by ``order_id`` before deduplication, so the same
-  exchange serves the join to their orders and any per-order rollup: lines are shuffled once.
+  columns. Copies are combined on the map side before the exchange on the full key, so a group
+  of copies or one very large order never lands whole in one task; per-order rollups combine
+  map-side again before they shuffle on ``order_id``.
 * ``dim(name)``: a clean dimension, marked for broadcast only when the stored size of its raw
   table, as Spark's plan statistics report it, is under a limit; above it the join stays a
   shuffle join (and adaptive execution may still choose a broadcast at run time).
@@ -61,11 +62,10 @@ class Tables:
         if name not in self._clean:
             df = self.raw(name)
             keys = list(PRIMARY_KEYS[name])
-            if name == "order_lines":
-                # One exchange on order_id serves deduplication, the join to orders and the
-                # per-order rollups; (order_id, item_id) groups are clustered by order_id.
-                df = df.repartition("order_id").dropDuplicates(keys)
-            elif name in ("customers", "order_headers", "stocks"):
+            if name in ("order_lines", "customers", "order_headers", "stocks"):
+                # Planned as an aggregate with a map-side partial step: copies collapse before
+                # the exchange, and the exchange hashes the whole key, so neither a heavily
+                # repeated row nor an order with very many lines lands whole in one task.
                 df = df.dropDuplicates(keys)
             # brands, categories, stores, staffs and products are keyed uniquely as delivered.
             self._clean[name] = df

@@ -1,5 +1,5 @@
 """Physical-plan checks: no Python UDF in the reports, dimensions broadcast, filters and column
-pruning reach the scans, and order lines are shuffled once per report."""
+pruning reach the scans, and order lines are combined on the map side before every shuffle."""
 
 from __future__ import annotations
 
@@ -25,13 +25,34 @@ def test_reports_stay_in_the_jvm_and_broadcast_dimensions(spark, small_dir, buil
     assert "CartesianProduct" not in plan
 
 
-def test_lines_are_shuffled_once_and_joined_copartitioned(spark, small_dir):
-    plan = _plan(reports.revenue_by_store(read_tables(spark, small_dir)))
-    line_scans = plan.count("order_lines.parquet")
-    assert line_scans == 1
-    # Only one exchange hashes on order_id per side: the lines' one serves dedup, rollup and join.
-    lines_side = [l for l in plan.splitlines() if "Exchange hashpartitioning(order_id" in l]
-    assert len(lines_side) == 2
+def _exchange_inputs(df) -> list[str]:
+    """For each shuffle exchange of a plan, the name of the operator feeding it."""
+    plan = df._jdf.queryExecution().executedPlan()
+    out = []
+
+    def walk(node):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return walk(node.initialPlan())
+        children = node.children()
+        kids = [children.apply(i) for i in range(children.size())]
+        if node.nodeName() == "Exchange" and "hashpartitioning" in node.toString():
+            out.append(kids[0].nodeName())
+        for k in kids:
+            walk(k)
+
+    walk(plan)
+    return out
+
+
+@pytest.mark.parametrize("build", [reports.revenue_by_store, reports.revenue_by_brand, sales.completed_store_revenue])
+def test_lines_are_combined_before_every_shuffle(spark, small_dir, build):
+    df = build(read_tables(spark, small_dir))
+    plan = _plan(df)
+    assert plan.count("order_lines.parquet") == 1
+    assert "REPARTITION_BY_COL" not in plan
+    # Every hash exchange is fed by a partial aggregate, so repeated rows, large orders and hot
+    # groups are reduced per map task before they move.
+    assert _exchange_inputs(df) and all(name == "HashAggregate" for name in _exchange_inputs(df))
 
 
 def test_completed_filter_and_pruning_reach_the_order_scan(spark, small_dir):
