@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokewise.functions.measures import SUM_MONEY, avg_discount_pct, money_sum, pct_of
+from spokewise.functions.measures import SUM_MONEY, avg_discount_pct, discount_pct_of, money_sum, pct_of
 from spokewise.plans.common import measured_lines, sales_lines, sales_order_rollup
 from spokewise.schema import COMPLETED
 from spokewise.tables import Tables
@@ -30,6 +30,11 @@ def completed_sales(t: Tables) -> DataFrame:
     return sales_lines(t, completed=True)
 
 
+def completed_orders(t: Tables) -> DataFrame:
+    """One row per order of completed sales, with its order-side columns and line totals."""
+    return sales_order_rollup(t, completed=True)
+
+
 def sales_row_counts(t: Tables) -> DataFrame:
     """Rows of the wide sales table, rows of its completed part and distinct completed orders."""
     s = sales_master(t)
@@ -52,14 +57,14 @@ def kpi_dashboard(t: Tables) -> DataFrame:
     From completed sales: revenue (0 if none), orders, units (0 if none) and 100 x the mean
     discount. From whole tables: distinct customers, units on hand, late shipments and the number
     of active staff. Each figure is its own one-row aggregate; the rows are stacked and merged,
-    so no row of one source meets a row of another.
+    so no row of one source meets a row of another. The sales figures are sums over the per-order
+    rollup of completed sales, so orders are a plain count and no line meets an order row.
     """
-    s = completed_sales(t)
-    sales = s.agg(
+    sales = completed_orders(t).agg(
         F.coalesce(money_sum("revenue"), F.lit(0).cast(SUM_MONEY)).alias("total_revenue"),
-        F.countDistinct("order_id").alias("total_orders"),
-        F.coalesce(F.sum("quantity").cast("long"), F.lit(0).cast("long")).alias("total_units_sold"),
-        avg_discount_pct(None).alias("avg_discount"),
+        F.count(F.lit(1)).alias("total_orders"),
+        F.coalesce(F.sum("units").cast("long"), F.lit(0).cast("long")).alias("total_units_sold"),
+        discount_pct_of(F.sum("disc_cents"), F.sum("disc_n"), None).alias("avg_discount"),
     )
     customers = t.customers.agg(F.count(F.lit(1)).alias("total_customers"))
     stock = t.stocks.agg(F.coalesce(F.sum("quantity").cast("long"), F.lit(0).cast("long")).alias("total_stock"))
@@ -107,11 +112,6 @@ def totals_by(s: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def completed_orders(t: Tables) -> DataFrame:
-    """One row per order of completed sales, with its order-side columns and line totals."""
-    return sales_order_rollup(t, completed=True)
-
-
 def order_totals(per_order: DataFrame, keys: list) -> DataFrame:
     """Revenue, orders, units and discount sums per group of order-side ``keys``, from order-grain
     rows (``completed_orders``); the same columns as ``totals_by``, with orders a plain count."""
