@@ -28,8 +28,8 @@ def approx_distinct_buyers_by_month(t: Tables, rsd: float = DISTINCT_RSD) -> Dat
 def approx_order_value_quartiles(t: Tables, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Exact number of orders with lines and estimated quartiles of their net value.
 
-    Orders are valued by rolling their lines up inside the order partitioning (0 when no line
-    has all terms), after a semi join that drops orphan lines.
+    Orders are valued by rolling their lines up per order with a map-side partial step (0 when
+    no line has all terms), then a semi join drops orders that do not exist.
     """
     lines_of_orders = order_rollup(t).join(t.orders.select("order_id"), "order_id", "left_semi")
     value = F.coalesce(F.col("net"), F.lit(0)).cast("double")

@@ -2,8 +2,8 @@
 stores other than their own.
 
 Each plan aggregates before it shuffles wide data: order headers are collapsed per (customer,
-day) or per employee on the map side, and order lines per (order, brand, discount) inside their
-``order_id`` partitioning, so a customer, employee or brand holding a large share of the rows
+day) or per employee on the map side, and order lines per (order, brand, discount) before
+they are grouped per brand, so a customer, employee or brand holding a large share of the rows
 never lands whole in one task.
 """
 
@@ -61,8 +61,9 @@ def discount_depth_by_brand(t: Tables) -> DataFrame:
     orders, units and net revenue over lines of every status whose order exists, and the level's
     share of the brand's units.
 
-    Lines are rolled up per (order, brand, level) inside their ``order_id`` partitioning, so the
-    order count is a plain count and the shuffle to (brand, level) carries rollups, not lines.
+    Lines are rolled up per (order, brand, level) in the ``order_id`` partitioning the semi join
+    leaves, so the order count is a plain count and the shuffle to (brand, level) carries
+    rollups, not lines.
     The share is taken over the final small table.
     """
     brands = product_dim(t, brand=True, category=False).select("product_id", "brand_name")

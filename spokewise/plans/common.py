@@ -1,9 +1,10 @@
 """Building blocks shared by the reports: measured lines, per-order rollups and dimension joins.
 
-Order lines reach every report through ``Tables.lines``, which is hash-partitioned by
-``order_id``. Rolling lines up per order (or per order and one dimension) therefore needs no
-shuffle, and the join to the deduplicated orders is co-partitioned. Dimension tables are joined
-through ``Tables.dim``, which broadcasts them only when their size is bounded.
+Order lines reach every report through ``Tables.lines``, deduplicated with a map-side
+combine. Rolling lines up per order (or per order and one dimension) combines again on the map
+side before the shuffle on ``order_id``, and the rollup then meets the deduplicated orders in a
+co-partitioned join. Dimension tables are joined through ``Tables.dim``, which broadcasts them
+only when their size is bounded.
 """
 
 from __future__ import annotations
@@ -36,7 +37,8 @@ def line_rollup_aggs() -> list[Column]:
 def order_rollup(t: Tables) -> DataFrame:
     """One row per order with lines: units, net, gross, discount and discount counts.
 
-    Runs inside the ``order_id`` partitioning of the lines, so it adds no exchange.
+    Partial sums are taken per map task before the shuffle on ``order_id``, so an order with
+    very many lines moves one row per map task.
     """
     return measured_lines(t).groupBy("order_id").agg(*line_rollup_aggs())
 

@@ -2,9 +2,9 @@
 
 Each report counts repeated rows once and joins on ids with inner joins, so null or unmatched ids
 drop out, except where a report says otherwise. Money sums are exact and rounded half away from
-zero once, at the end. Lines are rolled up per order (or per order and dimension) inside their
-``order_id`` partitioning before any further join, which keeps the shuffles to one per fact table
-and replaces distinct-order counts by plain counts of order rows.
+zero once, at the end. Lines are rolled up per order (or per order and dimension), with a
+map-side partial step, before any join at order grain, which replaces distinct-order counts by
+plain counts of order rows.
 """
 
 from __future__ import annotations
@@ -60,14 +60,15 @@ def revenue_by_store(t: Tables) -> DataFrame:
 
 
 def _lines_with_order(t: Tables) -> DataFrame:
-    """Measured lines whose order exists (a co-partitioned semi join)."""
+    """Measured lines whose order exists (a semi join on ``order_id``)."""
     return measured_lines(t).join(t.orders.select("order_id"), "order_id", "left_semi")
 
 
 def revenue_by_brand(t: Tables) -> DataFrame:
     """Orders, units and net revenue per brand name, all statuses; orphan lines are lost.
 
-    Lines are rolled up per (order, brand) without a shuffle, then per brand.
+    Lines are rolled up per (order, brand) in the ``order_id`` partitioning the semi join
+    leaves, then per brand.
     """
     brands = product_dim(t, brand=True, category=False).select("product_id", "brand_name")
     per_order_brand = (
