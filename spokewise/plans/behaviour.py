@@ -63,8 +63,7 @@ def discount_depth_by_brand(t: Tables) -> DataFrame:
 
     Lines are rolled up per (order, brand, level) in the ``order_id`` partitioning the semi join
     leaves, so the order count is a plain count and the shuffle to (brand, level) carries
-    rollups, not lines.
-    The share is taken over the final small table.
+    rollups, not lines. The share is taken over the final small table.
     """
     brands = product_dim(t, brand=True, category=False).select("product_id", "brand_name")
     level = (F.col("discount") * F.lit(100)).cast("int").alias("discount_pct")
