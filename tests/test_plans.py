@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from spokewise.plans import extracts, reports, sales
+from spokewise.plans import behaviour, extracts, reports, sales
 from spokewise.tables import read_tables
 
 
@@ -35,7 +35,7 @@ def _exchange_inputs(df) -> list[str]:
             return walk(node.initialPlan())
         children = node.children()
         kids = [children.apply(i) for i in range(children.size())]
-        if node.nodeName() == "Exchange" and "hashpartitioning" in node.toString():
+        if node.nodeName() == "Exchange" and node.outputPartitioning().toString().startswith("hashpartitioning"):
             out.append(kids[0].nodeName())
         for k in kids:
             walk(k)
@@ -60,3 +60,11 @@ def test_completed_filter_and_pruning_reach_the_order_scan(spark, small_dir):
     scan = [l for l in plan.splitlines() if "order_headers.parquet" in l][0]
     assert "EqualTo(order_status,4)" in scan
     assert "required_date" not in scan
+
+
+@pytest.mark.parametrize("build", [behaviour.repeat_purchase_rate, behaviour.staff_store_crossover])
+def test_order_headers_are_combined_before_every_shuffle(spark, small_dir, build):
+    # A customer or employee with a large share of all orders moves one row per map task.
+    df = build(read_tables(spark, small_dir))
+    inputs = _exchange_inputs(df)
+    assert inputs and all(name == "HashAggregate" for name in inputs)
