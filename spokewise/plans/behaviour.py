@@ -61,18 +61,19 @@ def discount_depth_by_brand(t: Tables) -> DataFrame:
     orders, units and net revenue over lines of every status whose order exists, and the level's
     share of the brand's units.
 
-    Lines are rolled up per (order, brand, level) in the ``order_id`` partitioning the semi join
-    leaves, so the order count is a plain count and the shuffle to (brand, level) carries
-    rollups, not lines. The share is taken over the final small table.
+    Lines are rolled up per (order, brand, level) with a map-side partial step, and only then
+    checked against the orders (a semi join at rollup grain), so the order count is a plain count
+    and no shuffle carries raw lines past deduplication. The share is taken over the final small
+    table.
     """
     brands = product_dim(t, brand=True, category=False).select("product_id", "brand_name")
     level = (F.col("discount") * F.lit(100)).cast("int").alias("discount_pct")
     per_order = (
         measured_lines(t)
-        .join(t.orders.select("order_id"), "order_id", "left_semi")
         .join(brands, "product_id")
         .groupBy("order_id", "brand_name", level)
         .agg(*line_rollup_aggs())
+        .join(t.orders.select("order_id"), "order_id", "left_semi")
     )
     per_level = per_order.groupBy("brand_name", "discount_pct").agg(
         F.count(F.lit(1)).alias("orders"),

@@ -59,20 +59,19 @@ def revenue_by_store(t: Tables) -> DataFrame:
     )
 
 
-def _lines_with_order(t: Tables) -> DataFrame:
-    """Measured lines whose order exists (a semi join on ``order_id``)."""
-    return measured_lines(t).join(t.orders.select("order_id"), "order_id", "left_semi")
-
-
 def revenue_by_brand(t: Tables) -> DataFrame:
     """Orders, units and net revenue per brand name, all statuses; orphan lines are lost.
 
-    Lines are rolled up per (order, brand) in the ``order_id`` partitioning the semi join
-    leaves, then per brand.
+    Lines are rolled up per (order, brand) with a map-side partial step, the rollups of orders
+    that exist are kept (a semi join at rollup grain), then summed per brand.
     """
     brands = product_dim(t, brand=True, category=False).select("product_id", "brand_name")
     per_order_brand = (
-        _lines_with_order(t).join(brands, "product_id").groupBy("order_id", "brand_name").agg(*line_rollup_aggs())
+        measured_lines(t)
+        .join(brands, "product_id")
+        .groupBy("order_id", "brand_name")
+        .agg(*line_rollup_aggs())
+        .join(t.orders.select("order_id"), "order_id", "left_semi")
     )
     return (
         per_order_brand.groupBy("brand_name")
@@ -90,12 +89,15 @@ def revenue_by_brand(t: Tables) -> DataFrame:
 def brand_revenue_by_store(t: Tables) -> DataFrame:
     """Net revenue of every (store, brand) pair with sales, all statuses.
 
-    Store ascending, then revenue descending; every pair is kept.
+    Store ascending, then revenue descending; every pair is kept. Lines are summed per (order,
+    brand) with a map-side partial step before they meet their order's store.
     """
     brands = product_dim(t, brand=True, category=False).select("product_id", "brand_name")
     stores = t.dim("stores", t.clean("stores").select("store_id", "store_name"))
-    lines = measured_lines(t).join(brands, "product_id")
-    with_store = lines.join(t.orders.select("order_id", "store_id"), "order_id").join(stores, "store_id")
+    per_order_brand = (
+        measured_lines(t).join(brands, "product_id").groupBy("order_id", "brand_name").agg(F.sum("net").alias("net"))
+    )
+    with_store = per_order_brand.join(t.orders.select("order_id", "store_id"), "order_id").join(stores, "store_id")
     return (
         with_store.groupBy("store_name", "brand_name")
         .agg(money_sum("net").alias("net"))
