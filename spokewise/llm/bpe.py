@@ -5,7 +5,7 @@ piece is merged on its own: the adjacent pair with the lowest rank, the leftmost
 one token until no pair has a rank. A segment tree over the ranks of adjacent pairs keeps that pair
 at its root. A merge changes three leaves, so each costs a logarithmic number of updates, also in
 very long pieces. Pieces of up to 32 bytes are merged together, one step of all trees at a time in
-numpy; longer ones each have a tree of their own. A task encodes each distinct piece once.
+numpy; longer ones each have a tree of their own. Words already met are looked up.
 
 Texts that hold a special token's string get that token there, as the tokenizer's file declares.
 Null texts count as empty and have no tokens. Decoding ids that are not whole UTF-8 characters
@@ -15,20 +15,28 @@ puts U+FFFD in place of the broken bytes; a null list decodes to an empty text.
 from __future__ import annotations
 
 import json
+import os
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-NONE = np.int64(1 << 62)
+# Words with the white space before them. A piece never goes on after such a chunk's end, so chunks
+# are cut first and only new ones are searched for pieces, which costs far more.
+CHUNK = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
+NONE = np.int32(2**31 - 1)
 SHORT = 32
-# Encoded pieces that a task remembers; beyond it, it forgets them all and starts anew.
-REMEMBERED = 300_000
+# Encoded words that a Python worker remembers; beyond it, it forgets them all and starts anew.
+REMEMBERED = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -75,7 +83,7 @@ class PairRanks:
         table = np.array(merges, np.int64).reshape(-1, 3)
         self.bits = max(12, int(len(table) * 16).bit_length())
         self.keys = np.full(1 << self.bits, -1, np.int64)
-        self.ranks = np.full(1 << self.bits, NONE, np.int64)
+        self.ranks = np.full(1 << self.bits, NONE, np.int32)
         self.steps = 1
         self.lookup = {}
         for rank, (key, slot) in enumerate(zip(*(x.tolist() for x in self._slots(table[:, 0], table[:, 1])))):
@@ -89,24 +97,35 @@ class PairRanks:
             self.steps = max(self.steps, steps)
 
     def _slots(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        key = (left << 31) | right
+        key = (left.astype(np.int64) << 31) | right
         mixed = key.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
         return key, (mixed >> np.uint64(64 - self.bits)).astype(np.int64)
 
     def __call__(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Negative ids stand for no symbol and have no rank."""
         key, slot = self._slots(left, right)
-        found = np.where(self.keys[slot] == key, self.ranks[slot], NONE)
+        there = self.keys[slot]
+        found = np.where(there == key, self.ranks[slot], NONE)
+        more = np.flatnonzero((there != key) & (there >= 0))
         for step in range(1, self.steps):
-            at = (slot + step) % len(self.keys)
-            found = np.where(self.keys[at] == key, self.ranks[at], found)
+            if not len(more):
+                break
+            at = (slot[more] + step) % len(self.keys)
+            there = self.keys[at]
+            hit = there == key[more]
+            found[more[hit]] = self.ranks[at[hit]]
+            more = more[~hit & (there >= 0)]
+        found[(left < 0) | (right < 0)] = NONE
         return found
 
 
 class Encoder:
     def __init__(self, vocabulary: Vocabulary):
-        self.byte_ids = np.array(vocabulary.byte_ids, np.int64)
+        if len(vocabulary.merges) * SHORT >= NONE:
+            raise ValueError("the vocabulary has too many merges")
+        self.byte_ids = np.array(vocabulary.byte_ids, np.int32)
         self.rank = PairRanks(vocabulary.merges)
-        self.merged = np.array([m[2] for m in vocabulary.merges] or [0], np.int64)
+        self.merged = np.array([m[2] for m in vocabulary.merges] or [0], np.int32)
         self.special = vocabulary.special
         self.cut = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
         self._forget()
@@ -117,95 +136,115 @@ class Encoder:
         self.starts = np.arange(len(self.ids))
         self.lengths = np.ones(len(self.ids), np.int64)
 
-    def pieces(self, text: str) -> list[str]:
+    def chunks(self, text: str) -> list[str]:
+        """Special tokens' strings, and between them words with the white space before them."""
         if self.cut is None or not any(s in text for s in self.special):
-            return PIECE.findall(text)
+            return CHUNK.findall(text)
         parts = self.cut.split(text)
-        return [p for k, part in enumerate(parts) for p in ([part] if k % 2 else PIECE.findall(part))]
+        return [p for k, part in enumerate(parts) for p in ([part] if k % 2 else CHUNK.findall(part))]
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, one after the other, and the number of tokens of each."""
         if len(self.number) > REMEMBERED:
             self._forget()
-        cut = [self.pieces(t) for t in texts]
-        new = list({p for ps in cut for p in ps}.difference(self.number))
+        cut = [self.chunks(t) for t in texts]
+        new = list(set(chain.from_iterable(cut)).difference(self.number))
         if new:
             self._learn(new)
-        counts = np.array([len(ps) for ps in cut], np.int64)
-        which = np.fromiter((self.number[p] for ps in cut for p in ps), np.int64, int(counts.sum()))
+        counts = np.fromiter(map(len, cut), np.int64, len(cut))
+        which = np.fromiter(map(self.number.__getitem__, chain.from_iterable(cut)), np.int64, int(counts.sum()))
         lengths = self.lengths[which]
         sums = np.concatenate([[0], np.cumsum(lengths)])
         ends = np.cumsum(counts)
         return self.ids[spread(self.starts[which], lengths)], sums[ends] - sums[ends - counts]
 
-    def _learn(self, pieces: list[str]) -> None:
-        raw = [p.encode() for p in pieces]
-        sizes = np.array([len(r) for r in raw])
+    def _learn(self, chunks: list[str]) -> None:
+        """Merge the pieces of chunks not seen before; each distinct piece of them once."""
+        cut = [PIECE.findall(c) for c in chunks]
+        number = {p: i for i, p in enumerate(set(chain.from_iterable(cut)))}
+        ids, starts, lengths = self._merge([p.encode() for p in number])
+        counts = np.fromiter(map(len, cut), np.int64, len(cut))
+        which = np.fromiter(map(number.__getitem__, chain.from_iterable(cut)), np.int64, int(counts.sum()))
+        sums = np.concatenate([[0], np.cumsum(lengths[which])])
+        ends = np.cumsum(counts)
+        self.number.update(zip(chunks, range(len(self.lengths), len(self.lengths) + len(chunks))))
+        self.ids = np.concatenate([self.ids, ids[spread(starts[which], lengths[which])]])
+        self.lengths = np.concatenate([self.lengths, sums[ends] - sums[ends - counts]])
+        self.starts = np.cumsum(self.lengths) - self.lengths
+
+    def _merge(self, raw: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of all pieces in some order, where those of each piece start, and how many it has."""
+        sizes = np.fromiter(map(len, raw), np.int64, len(raw))
         flat = self.byte_ids[np.frombuffer(b"".join(raw), np.uint8)]
         at = np.cumsum(sizes) - sizes
-        order, ids, lengths = [], [self.ids], []
+        ids = []
+        starts, lengths, done = np.zeros(len(raw), np.int64), np.zeros(len(raw), np.int64), 0
         width = 1
         while width <= SHORT:
             group = np.flatnonzero((sizes <= width) & (sizes > width // 2))
-            for part in np.array_split(group, len(group) // 50_000 + 1):
-                if len(part):
-                    got, n = self._merge_short(flat, at[part], sizes[part], width)
-                    order.append(part), ids.append(got), lengths.append(n)
+            for k in range(0, len(group), 8192):
+                part = group[k : k + 8192]
+                got, n = self._merge_short(flat, at[part], sizes[part], width)
+                ids.append(got)
+                starts[part], lengths[part] = done + np.cumsum(n) - n, n
+                done += len(got)
             width *= 2
         for k in np.flatnonzero(sizes > SHORT):
             got = self._merge_long(flat[at[k] : at[k] + sizes[k]].tolist())
-            order.append([k]), ids.append(np.array(got, np.int32)), lengths.append([len(got)])
-        for i, k in enumerate(np.concatenate(order).tolist(), len(self.lengths)):
-            self.number[pieces[k]] = i
-        self.ids = np.concatenate(ids)
-        self.lengths = np.concatenate([self.lengths, *lengths])
-        self.starts = np.cumsum(self.lengths) - self.lengths
+            ids.append(np.array(got, np.int32))
+            starts[k], lengths[k] = done, len(got)
+            done += len(got)
+        return np.concatenate(ids), starts, lengths
 
     def _merge_short(self, flat: np.ndarray, at: np.ndarray, sizes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
         """Merge many pieces of up to ``width`` bytes, a power of two.
 
-        ``tree`` has a row per piece: the root at 1, the leaves from ``width``. A leaf holds rank
-        * width + position, so the smallest is the leftmost pair of the lowest rank. Position
-        ``width`` of a row stands for what lies before the first and after the last symbol.
+        ``tree`` has 2 * ``width`` nodes per piece: the root at 1, the leaves from ``width``. A leaf
+        holds rank * width + position, so the smallest is the leftmost pair of the lowest rank.
+        Each piece has ``width`` + 2 symbols: an empty one stands before the first and after the last.
         """
         n = len(at)
-        inside = np.arange(width) < sizes[:, None]
-        ids = np.full((n, width + 1), -1, np.int64)
-        ids[:, :width][inside] = flat[spread(at, sizes)]
-        after = np.tile(np.minimum(np.arange(1, width + 2), width), (n, 1))
-        before = np.tile(np.concatenate([[width], np.arange(width)]), (n, 1))
-        tree = np.full((n, 2 * width), NONE, np.int64)
+        places = width + 2
+        table = np.full((n, places), -1, np.int32)
+        table[:, 1:-1][np.arange(width) < sizes[:, None]] = flat[spread(at, sizes)]
+        ids = table.ravel()
+        after = np.tile(np.minimum(np.arange(1, places + 1), places - 1), n)
+        before = np.tile(np.maximum(np.arange(-1, places - 1), 0), n)
+        nodes = np.full((n, 2 * width), NONE, np.int32)
         if width > 1:
-            left, right = ids[:, : width - 1], ids[:, 1:width]
-            ranks = np.full(left.shape, NONE)
-            ranks[right >= 0] = self.rank(left[right >= 0], right[right >= 0])
-            tree[:, width : 2 * width - 1] = np.where(ranks < NONE, ranks * width + np.arange(width - 1), NONE)
+            pairs = np.flatnonzero((table[:, :-1] >= 0) & (table[:, 1:] >= 0))
+            row, place = np.divmod(pairs, places - 1)
+            ranks = self.rank(table[row, place], table[row, place + 1])
+            nodes[row, width + place - 1] = np.where(ranks < NONE, ranks * width + place - 1, NONE)
             for node in range(width - 1, 0, -1):
-                np.minimum(tree[:, 2 * node], tree[:, 2 * node + 1], out=tree[:, node])
-        rows = np.flatnonzero(tree[:, 1] < NONE)
+                np.minimum(nodes[:, 2 * node], nodes[:, 2 * node + 1], out=nodes[:, node])
+        tree = nodes.ravel()
+        rows = np.flatnonzero(nodes[:, 1] < NONE)
         while len(rows):
-            best = tree[rows, 1]
-            a = best % width
-            b = after[rows, a]
-            c = after[rows, b]
-            p = before[rows, a]
+            best = tree[rows * (2 * width) + 1]
+            first = rows * places
+            a = best % width + 1
+            b = after[first + a]
+            c = after[first + b]
+            p = before[first + a]
             new = self.merged[best // width]
-            ids[rows, a], ids[rows, b] = new, -1
-            after[rows, a], before[rows, c] = c, a
-            for leaf, rank in ((b, None), (a, self.rank(new, np.maximum(ids[rows, c], 0))), (p, self.rank(np.maximum(ids[rows, p], 0), new))):
-                if rank is None:
-                    value = np.full(len(rows), NONE)
-                else:
-                    value = np.where((rank < NONE) & ((c if leaf is a else p) < width), rank * width + leaf, NONE)
-                keep = leaf < width
-                r, node = rows[keep], leaf[keep] + width
-                tree[r, node] = value[keep]
-                while len(node) and node[0] > 1:
-                    node = node >> 1
-                    tree[r, node] = np.minimum(tree[r, 2 * node], tree[r, 2 * node + 1])
-            rows = rows[tree[rows, 1] < NONE]
-        left = ids[:, :width] >= 0
-        return ids[:, :width][left].astype(np.int32), left.sum(axis=1)
+            ids[first + a], ids[first + b] = new, -1
+            after[first + a], before[first + c] = c, a
+            ranks = self.rank(np.concatenate([new, ids[first + p]]), np.concatenate([ids[first + c], new]))
+            leaf = np.concatenate([a, p, b])
+            value = np.full(len(leaf), NONE, np.int32)
+            value[: len(ranks)] = np.where(ranks < NONE, ranks * width + leaf[: len(ranks)] - 1, NONE)
+            root = np.tile(rows * (2 * width), 3)
+            inside = leaf > 0
+            root, node = root[inside], leaf[inside] + (width - 1)
+            tree[root + node] = value[inside]
+            for _ in range(width.bit_length() - 1):
+                left = root + (node & ~1)
+                node >>= 1
+                tree[root + node] = np.minimum(tree[left], tree[left + 1])
+            rows = rows[tree[rows * (2 * width) + 1] < NONE]
+        left = table[:, 1:-1] >= 0
+        return table[:, 1:-1][left], left.sum(axis=1)
 
     def _merge_long(self, ids: list[int]) -> list[int]:
         """Merge one long piece in a segment tree of its own."""
@@ -244,29 +283,49 @@ def _slices(column: pa.Array, most: int = 4 << 20) -> Iterator[pa.Array]:
         yield column.slice(k, rows)
 
 
+_encoders: dict[int, Encoder] = {}
+
+
+def _encoder(shared: Broadcast) -> Encoder:
+    """This Python worker's encoder: later tasks of the job find the words of earlier ones encoded."""
+    key = id(shared.value)
+    if key not in _encoders:
+        _encoders.clear()
+        _encoders[key] = Encoder(shared.value)
+    return _encoders[key]
+
+
 def encode(df: DataFrame, vocabulary: Vocabulary, text: str = "text", to: str = "token_ids") -> DataFrame:
-    """The table with a column of token ids added; no shuffle, and only one pass over the texts."""
+    """The table with a column of token ids; no shuffle, and only one pass over the texts.
+
+    A column that already has the name ``to`` is replaced.
+    """
     shared = df.sparkSession.sparkContext.broadcast(vocabulary)
     names = df.columns
+    rest = [k for k, n in enumerate(names) if n != to]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(shared.value)
+        encoder = _encoder(shared)
         for batch in batches:
             ids, counts = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
             for part in _slices(batch.column(names.index(text))):
                 got, n = encoder.encode([t or "" for t in part.to_pylist()])
                 ids.append(got), counts.append(n)
             ends = np.concatenate([[0], np.cumsum(np.concatenate(counts))]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.ListArray.from_arrays(ends, np.concatenate(ids))], [*names, to])
+            tokens = pa.ListArray.from_arrays(ends, np.concatenate(ids))
+            yield pa.RecordBatch.from_arrays([*(batch.column(k) for k in rest), tokens], [*(names[k] for k in rest), to])
 
-    return df.mapInArrow(run, T.StructType([*df.schema.fields, T.StructField(to, T.ArrayType(T.IntegerType()))]))
+    return df.mapInArrow(run, T.StructType([*(df.schema.fields[k] for k in rest), T.StructField(to, T.ArrayType(T.IntegerType()))]))
 
 
 def decode(df: DataFrame, vocabulary: Vocabulary, ids: str = "token_ids", to: str = "decoded") -> DataFrame:
-    """The table with the text that each list of ids stands for in place of the list."""
+    """The table with a column of the texts that the lists of ids stand for.
+
+    A column that already has the name ``to`` is replaced.
+    """
     shared = df.sparkSession.sparkContext.broadcast(vocabulary)
-    names = [n for n in df.columns if n != ids]
-    at = df.columns.index(ids)
+    names = df.columns
+    rest = [k for k, n in enumerate(names) if n != to]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = shared.value.tokens
@@ -275,14 +334,35 @@ def decode(df: DataFrame, vocabulary: Vocabulary, ids: str = "token_ids", to: st
         flat = np.frombuffer(b"".join(tokens), np.uint8)
         for batch in batches:
             out = []
-            for part in _slices(batch.column(at)):
+            for part in _slices(batch.column(names.index(ids))):
                 values = part.flatten().to_numpy(zero_copy_only=False)
                 counts = part.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
                 lengths = sizes[values]
                 data = flat[spread(starts[values], lengths)].tobytes()
                 ends = np.concatenate([[0], np.cumsum(lengths)])[np.concatenate([[0], np.cumsum(counts)])].tolist()
                 out += [data[a:b].decode("utf-8", "replace") for a, b in zip(ends, ends[1:])]
-            rest = [c for k, c in enumerate(batch.columns) if k != at]
-            yield pa.RecordBatch.from_arrays([*rest, pa.array(out, pa.string())], [*names, to])
+            yield pa.RecordBatch.from_arrays([*(batch.column(k) for k in rest), pa.array(out, pa.string())], [*(names[k] for k in rest), to])
+
+    return df.mapInArrow(run, T.StructType([*(df.schema.fields[k] for k in rest), T.StructField(to, T.StringType())]))
+
+
+def default_vocabulary() -> Vocabulary:
+    """The byte-level vocabulary of 50,257 tokens in the folder that ``TOKENIZER_DIR`` names."""
+    return read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
+def token_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's number of tokens, and SHA-256 digests of its ids and of the text decoded from them.
 
-    return df.mapInArrow(run, T.StructType([*(f for f in df.schema.fields if f.name != ids), T.StructField(to, T.StringType())]))
+    The digests show, without storing ids, that two tokenizer versions agree on a corpus and that
+    decoding restores it. Repeated rows stay repeated.
+    """
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
+    vocabulary = default_vocabulary()
+    ids = encode(docs, vocabulary).select("doc_id", "token_ids")
+    return decode(ids, vocabulary).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded"), 256).alias("decoded_sha256"),
+    )
