@@ -36,7 +36,7 @@ CHUNK = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
 NONE = np.int32(2**31 - 1)
 SHORT = 32
 # Encoded words that a Python worker remembers; beyond it, it forgets them all and starts anew.
-REMEMBERED = 1_000_000
+REMEMBERED = 300_000
 
 
 @dataclass(frozen=True)
@@ -276,7 +276,7 @@ class Encoder:
         return [i for i in ids if i >= 0]
 
 
-def _slices(column: pa.Array, most: int = 4 << 20) -> Iterator[pa.Array]:
+def _slices(column: pa.Array, most: int = 1 << 20) -> Iterator[pa.Array]:
     """Parts of a string or list column that hold about ``most`` bytes, or one longer row."""
     rows = max(1, int(len(column) * most / max(column.nbytes, 1)))
     for k in range(0, len(column), rows):
