@@ -32,7 +32,7 @@ from spokewise.llm.text import blocks, mix, shingles
 
 SHINGLE = 4
 PERCENT = 85
-PARTS = 3
+PARTS = 2
 SKETCH = 1024
 # Characters of a cluster that are compared with each other at a time.
 COMPARED = 4_000_000
@@ -85,38 +85,40 @@ def signatures(shingle_hashes: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(out)
 
 
-def _signature_rows(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """(signature, set); a task gives each signature's smallest set once, and links the others to it under a signature of their own."""
+def combined(given: np.ndarray, sets: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Rows of (signature, set) that join the same sets as those given, fewer of them.
+
+    Each signature comes once, with its smallest set; the others are linked to that one under
+    signatures of their own, once for all signatures they share. So what a task sends of a
+    signature doesn't grow with the number of sets that have it.
+    """
+    order = np.lexsort((sets, given))
+    given, sets = given[order], sets[order]
+    first = np.concatenate([[True], given[1:] != given[:-1]])[: len(given)]
+    pairs = np.unique(np.stack([sets[first][np.cumsum(first) - 1][~first], sets[~first]]), axis=1)
+    pairs = pairs[:, pairs[0] != pairs[1]]
+    joined = mix(mix(pairs[0].astype(np.uint64)) + pairs[1].astype(np.uint64))
+    names = np.concatenate([given[first], joined, joined]).view(np.int64)
+    members = np.concatenate([sets[first], pairs[0], pairs[1]])
+    for k in range(0, len(names), 500_000):
+        yield pa.RecordBatch.from_arrays([pa.array(names[k : k + 500_000]), pa.array(members[k : k + 500_000])], ["signature", "set"])
+
 
+def _signature_rows(docs: DataFrame, size: int, percent: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found: dict[int, np.ndarray] = {}
             for _, hashes in sets_of(batch.column(0), size):
                 if len(hashes) and (key := set_id(hashes)) not in found:
                     found[key] = signatures(hashes, percent)
-            if not found:
-                continue
-            keys = np.array(sorted(found), np.int64)
-            rows = np.repeat(keys, [len(found[k]) for k in keys.tolist()])
-            given = np.concatenate([found[k] for k in keys.tolist()])
-            order = np.argsort(given, kind="stable")
-            given, rows = given[order], rows[order]
-            first = np.concatenate([[True], given[1:] != given[:-1]])
-            lowest = rows[first][np.cumsum(first) - 1]
-            pairs = np.unique(np.stack([lowest[~first], rows[~first]]), axis=1)
-            pairs = pairs[:, pairs[0] != pairs[1]]
-            joined = mix(mix(pairs[0].astype(np.uint64)) + pairs[1].astype(np.uint64))
-            names = np.concatenate([given[first], joined, joined]).view(np.int64)
-            members = np.concatenate([rows[first], pairs[0], pairs[1]])
-            for k in range(0, len(names), 500_000):
-                yield pa.RecordBatch.from_arrays([pa.array(names[k : k + 500_000]), pa.array(members[k : k + 500_000])], ["signature", "set"])
+            if found:
+                yield from combined(np.concatenate([*found.values()]), np.repeat(np.array([*found], np.int64), [len(s) for s in found.values()]))
 
     return docs.select("text").mapInArrow(run, "signature long, set long")
 
 
-def linked_pairs(texts: pa.Array, size: int, percent: int) -> list[tuple[int, int]]:
-    """Links that join all sets which links among these texts join."""
-    sets = {set_id(s): s for _, s in sets_of(texts, size) if len(s)}
+def linked_pairs(sets: dict[int, np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Links that join all sets which links among these sets join."""
     keys = sorted(sets, key=lambda k: (len(sets[k]), k))
     sizes = np.array([len(sets[k]) for k in keys])
     sketch = np.zeros((len(keys), SKETCH // 64), np.uint64)
@@ -161,7 +163,7 @@ def classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: i
     compared = blocked.withColumn("other", other).select("component", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "text")
 
     def compare(table: pa.Table) -> pa.Table:
-        found = linked_pairs(table.column("text"), size, percent)
+        found = linked_pairs({set_id(s): s for _, s in sets_of(table.column("text"), size) if len(s)}, percent)
         return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
 
     links = compared.groupBy("component", "low", "high").applyInArrow(compare, "a long, b long")
