@@ -2,14 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import gc
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def release(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of steps whose results are checkpointed.
+
+    It does so once the session's JVM has collected their plans as garbage, which on an idle heap
+    can take half an hour; meanwhile every step's files would add up on the executors' disks.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def stars(members: DataFrame, group: str, node: str) -> DataFrame:
-    """Links (a, b), b < a, from each member of a group to the group's smallest: as few as join it."""
+    """Links (a, b), b < a, from each member of a group to the group's smallest: as few as join it. Checkpointed."""
     lowest = F.expr(f"min({node}) over (partition by {group})")
-    return members.select(F.col(node).alias("a"), lowest.alias("b")).where("a > b").distinct()
+    return members.select(F.col(node).alias("a"), lowest.alias("b")).where("a > b").distinct().checkpoint()
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -22,6 +34,7 @@ def components(links: DataFrame) -> DataFrame:
     edges = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
     state = None
     while True:
+        release(links.sparkSession)
         lowest = edges.groupBy("a").agg(F.min("b").alias("low")).checkpoint()
         joined = edges.join(lowest, "a")
         direct = lowest.select("a", F.col("low").alias("b"))

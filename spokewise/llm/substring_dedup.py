@@ -6,9 +6,9 @@ among ``SPACING`` successive words. A passage copied into another document bring
 along; with more than 50 words it holds a whole paragraph. (Words are runs between white space,
 with A to Z lower-cased.)
 
-``BANDS`` bands of ``ROWS`` MinHash values over five-word runs find paragraphs that may be alike: a
-pair of Jaccard similarity 0.8 collides with a chance of 95 %, and a long passage has many
-paragraphs. Colliding paragraphs are joined with their texts and compared exactly. Those of a
+``BANDS`` bands, each of the anchor and ``ROWS`` MinHash values over five-word runs, find paragraphs
+that may be alike: a pair of one anchor and a Jaccard similarity of 0.8 collides with a chance of
+95 %, and a long passage has many paragraphs. Colliding paragraphs are joined with their texts and compared exactly. Those of a
 similarity of ``PERCENT`` per cent or more link; components of links are classes. A class found in
 two documents or more stays in the one of smallest id and is removed from the others.
 
@@ -25,8 +25,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokewise.llm.components import components, stars
-from spokewise.llm.near_duplicates import COMPARED, combined, linked_pairs
+from spokewise.llm.components import components, release, stars
+from spokewise.llm.near_duplicates import combined, linked_pairs
 from spokewise.llm.text import blocks, mix, shingles
 
 WORDS = 32
@@ -35,6 +35,8 @@ SHINGLE = 5
 BANDS = 3
 ROWS = 2
 PERCENT = 80
+# Paragraphs of a cluster that are compared with each other at a time.
+COMPARED = 20_000
 
 _FACTORS = np.random.default_rng(11).integers(1, 1 << 62, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -66,7 +68,8 @@ def paragraph_ids(runs: np.ndarray) -> np.ndarray:
 
 def band_hashes(runs: np.ndarray) -> np.ndarray:
     lowest = np.stack([(runs * f).min(axis=1) for f in _FACTORS], axis=1).reshape(-1, BANDS, ROWS)
-    out = np.zeros(lowest.shape[:2], np.uint64)
+    # The anchor belongs to every band: paragraphs of one text that overlap never collide.
+    out = np.repeat(mix(runs[:, :1]), BANDS, axis=1)
     for row in range(ROWS):
         out = mix(out + lowest[:, :, row])
     return out ^ (np.arange(BANDS, dtype=np.uint64) << np.uint64(60))
@@ -110,11 +113,11 @@ def _verified(docs: DataFrame, places: DataFrame, clusters: DataFrame) -> DataFr
                 yield pa.RecordBatch.from_arrays([pa.array([c for _, _, c in found], pa.int64()), pa.array([p for _, p, _ in found], pa.int64()), pa.array(hashes, pa.binary())], ["cluster", "paragraph", "runs"])
 
     texts = docs.join(lists, "doc_id").select("text", "paragraphs", "clusters").mapInArrow(run, "cluster long, paragraph long, runs binary").checkpoint()
+    release(docs.sparkSession)
     # A cluster's paragraphs go into blocks; each block is compared with itself and every other.
-    volume = texts.groupBy("cluster").agg(F.ceil(F.count("*") * WORDS * 6 / (COMPARED / 2)).cast("int").alias("blocks"))
+    volume = texts.groupBy("cluster").agg(F.ceil(F.count("*") / (COMPARED / 2)).cast("int").alias("blocks"))
     blocked = texts.join(volume, "cluster").withColumn("own", F.pmod("paragraph", F.col("blocks")).cast("int"))
     compared = blocked.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    # Small clusters share a task's call; a pair of blocks never does with another of its cluster.
     named = compared.select("cluster", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "paragraph", "runs")
 
     def compare(table: pa.Table) -> pa.Table:
@@ -133,6 +136,7 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     linked = components(_verified(docs, places, clusters)).select(F.col("node").alias("paragraph"), F.col("component").alias("passage_id"))
     seen = places.groupBy("paragraph").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).join(linked, "paragraph", "left")
     named = seen.where("low < high or passage_id is not null").withColumn("passage_id", F.coalesce("passage_id", "paragraph")).checkpoint()
+    release(docs.sparkSession)
     shared = named.groupBy("passage_id").agg(F.min("low").alias("kept_in"), F.max("high").alias("last")).where("kept_in < last").drop("last")
     wanted = named.select("paragraph", "passage_id").join(shared, "passage_id").checkpoint()
     found = places.join(wanted, "paragraph").select("doc_id", "first_word", F.lit(WORDS).alias("n_words"), "passage_id", "kept_in")
