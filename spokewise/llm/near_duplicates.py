@@ -27,15 +27,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokewise.llm.components import components, stars
+from spokewise.llm.components import components, release, stars
 from spokewise.llm.text import blocks, mix, shingles
 
 SHINGLE = 4
 PERCENT = 85
-PARTS = 2
+PARTS = 3
+# A choice of fewer shingles says little, as many sets share it.
+FEW = 3
 SKETCH = 1024
 # Characters of a cluster that are compared with each other at a time.
-COMPARED = 4_000_000
+COMPARED = 48_000_000
 
 
 def sets_of(texts: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -72,16 +74,24 @@ def signatures(shingle_hashes: np.ndarray, percent: int) -> np.ndarray:
     for band in (own, own + 1):
         largest = bands[band + 1] - 1
         differ = most_different(largest, largest, percent)
-        # With no more than ``differ`` differences, one of so many partitions has at most one.
-        count = differ // 2 + 1
+        # With no more than ``differ`` differences, at least 1 + ``spare`` of so many partitions have
+        # at most one. So a set can leave out the choices of few shingles in ``spare`` partitions.
+        spare = differ // 16
+        count = differ // 2 + 1 + spare
         places = mix(shingle_hashes ^ np.uint64(band * 2 + 1))
-        part = (places >> np.uint64(32)) % np.uint64(count * PARTS)
+        part = ((places >> np.uint64(32)) % np.uint64(count * PARTS)).astype(np.int64)
         sums = np.zeros(count * PARTS, np.uint64)
-        np.add.at(sums, part.astype(np.int64), places)
+        np.add.at(sums, part, places)
+        sizes = np.bincount(part, minlength=count * PARTS).reshape(count, PARTS)
         sums = sums.reshape(count, PARTS)
-        rest = sums.sum(axis=1, keepdims=True) - sums if differ else sums.sum(axis=1, keepdims=True)
-        named = np.arange(rest.size, dtype=np.uint64).reshape(rest.shape) + np.uint64(band << 40)
-        out.append(mix(mix(rest) + named * np.uint64(0x9E3779B97F4A7C15)).ravel())
+        few = sizes.sum(axis=1, keepdims=True) - sizes < FEW
+        if differ:
+            rest = sums.sum(axis=1, keepdims=True) - sums
+        else:
+            rest, few = sums.sum(axis=1, keepdims=True), few[:, :1]
+        names = np.arange(rest.size, dtype=np.uint64).reshape(rest.shape) + np.uint64(band << 40)
+        found = mix(mix(rest) + names * np.uint64(0x9E3779B97F4A7C15))
+        out.append(found[~few] if few.any(axis=1).sum() <= spare else found.ravel())
     return np.concatenate(out)
 
 
@@ -156,6 +166,7 @@ def classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: i
     sets = rows.where("doc_id is not null and set is not null").groupBy("set").agg(F.min("doc_id").alias("doc_id"))
     members = sets.join(clusters.withColumnRenamed("node", "set"), "set").select("doc_id", "component")
     texts = docs.join(members, "doc_id").checkpoint()
+    release(docs.sparkSession)
     # A cluster's texts go into blocks by a hash; each block is compared with itself and every other.
     volume = texts.groupBy("component").agg(F.ceil(F.sum(F.length("text")) / (COMPARED / 2)).cast("int").alias("blocks"))
     blocked = texts.join(volume, "component").withColumn("own", F.pmod(F.xxhash64("text"), F.col("blocks")).cast("int"))
