@@ -59,8 +59,8 @@ def rounded_ratio(num: str | Column, den: str | Column, places: int) -> Column:
     ``(2|num| 10^places + |den|) div (2|den|)`` with the sign restored, so no intermediate value is
     rounded. Null when either operand is null or ``den`` is 0.
     """
-    n = _c(num).cast("long")
-    d = _c(den).cast("long")
+    n = _c(num).cast("decimal(34,0)")
+    d = _c(den).cast("decimal(34,0)")
     scale = 10**places
     numerator = F.abs(n) * F.lit(2 * scale) + F.abs(d)
     denominator = F.abs(d) * F.lit(2)
@@ -71,7 +71,7 @@ def rounded_ratio(num: str | Column, den: str | Column, places: int) -> Column:
 
 def pct_of(part: str | Column, whole: str | Column, places: int) -> Column:
     """100 x part / whole for integral operands, rounded half away from zero."""
-    return rounded_ratio(_c(part).cast("long") * F.lit(100), whole, places)
+    return rounded_ratio(_c(part).cast("decimal(31,0)") * F.lit(100), whole, places)
 
 
 def avg_discount_pct(places: int | None, discount: str = "discount") -> Column:

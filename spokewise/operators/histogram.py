@@ -26,7 +26,11 @@ def histogram(values: DataFrame, column: str, bins: int) -> DataFrame:
     if lo == hi:
         lo, hi = lo - 0.5, hi + 0.5
     width = (hi - lo) / bins
-    index = F.least(F.floor((v - F.lit(lo)) / F.lit(width)).cast("int"), F.lit(bins - 1))
+    near = F.floor((v - F.lit(lo)) / F.lit(width)).cast("int")
+    # The division can land beside an edge; the edges as they are returned decide.
+    edge = lambda k: F.lit(lo) + k * F.lit(width)
+    near = F.when(v >= edge(near + 1), near + 1).when(v < edge(near), near - 1).otherwise(near)
+    index = F.least(near, F.lit(bins - 1))
     counts = (
         values.filter(F.col(column).isNotNull())
         .groupBy(index.alias("bin"))

@@ -96,7 +96,9 @@ def _totals_writer(orders: DataFrame, keys: list[str], root: str):
         version = batch_id + 1
         _, committed = _versions(spark, root)
         if version in committed:
-            return  # a replay of a batch whose totals are already written
+            # A replay of a batch whose totals are already written. Reading it all commits its state.
+            deltas.write.format("noop").mode("overwrite").save()
+            return
         grouped = deltas.join(orders, "order_id").groupBy(*keys).agg(*_line_totals())
         prev = _latest_before(spark, root, version)
         if prev is not None:

@@ -77,3 +77,8 @@ def test_labels_names_and_shipment_status(spark):
         ("Completed", " Bo Li", "On Time"),
         (None, "A B", "On Time"),
     ]
+
+
+def test_ratio_of_sums_beyond_a_long(spark):
+    df = spark.sql("select cast(3e24 as decimal(38,0)) n, cast(8e24 as decimal(38,0)) d")
+    assert str(df.select(rounded_ratio("n", "d", 2)).first()[0]) == "0.38"

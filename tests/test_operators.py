@@ -131,3 +131,11 @@ def test_labels_follow_mean_value_and_need_four_segments(spark):
                    6: "High Value"}
     with pytest.raises(ValueError, match="four|4"):
         label_segments(df.filter("segment < 3"))
+
+
+def test_values_on_a_bin_edge_start_the_next_bin(spark):
+    days = spark.createDataFrame([(k,) for k in range(1, 46)], "days int")
+    rows = histogram(days, "days", 20).collect()
+    for r in rows:
+        last = r.bin == 19
+        assert r["count"] == sum(r.lower <= k < r.upper or (last and k == 45) for k in range(1, 46))
