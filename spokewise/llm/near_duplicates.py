@@ -9,8 +9,8 @@ Sets are put into bands of like size, such that similar sets share a band or are
 a band, similarity bounds in how many shingles two sets differ. The domain of shingle hashes is cut
 into so many partitions that two similar sets differ by at most one shingle in at least one of
 them; that partition is cut into ``PARTS``, and every choice of all parts but one gives a signature.
-So similar sets always share a signature. Those that share one, directly or through others, form a
-cluster; its sets are compared exactly, in blocks of bounded size, leaving out pairs that are
+So similar sets always share a signature. A few partitions more than that let a set leave out its
+weakest signatures. Sets that share one, directly or through others, form a cluster; its sets are compared exactly, in blocks of bounded size, leaving out pairs that are
 joined already or whose parity sketches prove them too different. No pair is lost.
 
 Sets are known by 64-bit hashes of their shingles, shingles by 64-bit hashes of their words.
@@ -33,8 +33,8 @@ from spokewise.llm.text import blocks, mix, shingles
 SHINGLE = 4
 PERCENT = 85
 PARTS = 3
-# A choice of fewer shingles says little, as many sets share it.
-FEW = 3
+# There is one partition more than needed for every so many differences.
+SPARE = 12
 SKETCH = 1024
 # Characters of a cluster that are compared with each other at a time.
 COMPARED = 48_000_000
@@ -50,7 +50,8 @@ def sets_of(texts: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray]]:
 
 def set_id(shingle_hashes: np.ndarray) -> int:
     """One hash of a whole set; positive, so that order is that of the numbers."""
-    return int(mix(np.array([shingle_hashes.sum() * np.uint64(3) + np.uint64(len(shingle_hashes))], np.uint64))[0] >> np.uint64(1))
+    total = shingle_hashes.sum(keepdims=True) * np.uint64(3) + np.uint64(len(shingle_hashes))
+    return int(mix(total)[0] >> np.uint64(1))
 
 
 @cache
@@ -75,8 +76,10 @@ def signatures(shingle_hashes: np.ndarray, percent: int) -> np.ndarray:
         largest = bands[band + 1] - 1
         differ = most_different(largest, largest, percent)
         # With no more than ``differ`` differences, at least 1 + ``spare`` of so many partitions have
-        # at most one. So a set can leave out the choices of few shingles in ``spare`` partitions.
-        spare = differ // 16
+        # at most one. So a set can leave out its smallest choices, which say little as many sets
+        # share them, as long as they lie in ``spare`` partitions: of two similar sets, the one
+        # that leaves out more still has a common choice, and as it is equal in both, so has the other.
+        spare = differ // SPARE
         count = differ // 2 + 1 + spare
         places = mix(shingle_hashes ^ np.uint64(band * 2 + 1))
         part = ((places >> np.uint64(32)) % np.uint64(count * PARTS)).astype(np.int64)
@@ -84,14 +87,12 @@ def signatures(shingle_hashes: np.ndarray, percent: int) -> np.ndarray:
         np.add.at(sums, part, places)
         sizes = np.bincount(part, minlength=count * PARTS).reshape(count, PARTS)
         sums = sums.reshape(count, PARTS)
-        few = sizes.sum(axis=1, keepdims=True) - sizes < FEW
+        rest, held = sums.sum(axis=1, keepdims=True), sizes.sum(axis=1, keepdims=True)
         if differ:
-            rest = sums.sum(axis=1, keepdims=True) - sums
-        else:
-            rest, few = sums.sum(axis=1, keepdims=True), few[:, :1]
+            rest, held = rest - sums, held - sizes
         names = np.arange(rest.size, dtype=np.uint64).reshape(rest.shape) + np.uint64(band << 40)
         found = mix(mix(rest) + names * np.uint64(0x9E3779B97F4A7C15))
-        out.append(found[~few] if few.any(axis=1).sum() <= spare else found.ravel())
+        out.append(found[held >= np.partition(held.min(axis=1), spare)[spare]])
     return np.concatenate(out)
 
 
@@ -110,6 +111,9 @@ def combined(given: np.ndarray, sets: np.ndarray) -> Iterator[pa.RecordBatch]:
     joined = mix(mix(pairs[0].astype(np.uint64)) + pairs[1].astype(np.uint64))
     names = np.concatenate([given[first], joined, joined]).view(np.int64)
     members = np.concatenate([sets[first], pairs[0], pairs[1]])
+    # A set's rows lie side by side, so shuffle files, which are compressed, hardly repeat its hash.
+    order = np.argsort(members, kind="stable")
+    names, members = names[order], members[order]
     for k in range(0, len(names), 500_000):
         yield pa.RecordBatch.from_arrays([pa.array(names[k : k + 500_000]), pa.array(members[k : k + 500_000])], ["signature", "set"])
 

@@ -3,6 +3,8 @@
 import random
 import re
 
+import numpy as np
+
 from spokewise.llm import near_duplicates
 from spokewise.llm.components import components
 
@@ -45,6 +47,19 @@ def test_classes_equal_those_of_all_pairs(spark, monkeypatch):
     assert sorted(map(tuple, near_duplicates.classes(df).collect())) == want
 
 
+def test_similar_sets_share_a_signature():
+    rng = np.random.default_rng(3)
+    for size in [*range(1, 60), *range(60, 1500, 45)]:
+        for _ in range(6):
+            base = rng.integers(0, 1 << 63, size, dtype=np.uint64)
+            lost = int(rng.integers(0, size * 15 // 100 + 1))
+            # So many new ones that 100 * (size - lost) >= 85 * (size + new) just holds.
+            new = (100 * (size - lost)) // 85 - size
+            other = np.concatenate([base[lost:], rng.integers(0, 1 << 63, new, dtype=np.uint64)])
+            found = [near_duplicates.signatures(np.sort(x), 85) for x in (base, other)]
+            assert len(np.intersect1d(*found))
+
+
 def test_odd_tables(spark):
     df = spark.createDataFrame([(5, "a b c d e"), (5, "a b c d e"), (None, "a b c d e"), (7, "A b c d e")], "doc_id long, text string")
     assert sorted(map(tuple, near_duplicates.classes(df).collect()), key=str) == [(5, 2, 5), (5, 2, 5), (7, 2, 5), (None, 2, None)]
