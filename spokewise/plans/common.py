@@ -69,13 +69,21 @@ def staff_dim(t: Tables) -> DataFrame:
 
 def customer_dim(t: Tables) -> DataFrame:
     """Customer id with full name, city and state (broadcast only while bounded)."""
-    c = t.customers.select(
-        "customer_id",
+    return customers_with(
+        t,
         full_name().alias("customer_name"),
         F.col("city").alias("customer_city"),
         F.col("state").alias("customer_state"),
     )
-    return t.dim("customers", c)
+
+
+def customers_with(t: Tables, *columns: Column) -> DataFrame:
+    """Customer id with the given columns, one row per customer, broadcast only while bounded.
+
+    Repeats are removed over all selected columns, not by id. So a join on the id has a shuffle of
+    its own on this side too, which adaptive execution needs to split a customer with very many orders.
+    """
+    return t.dim("customers", t.raw("customers").select("customer_id", *columns).distinct())
 
 
 def product_dim(t: Tables, brand: bool = True, category: bool = True) -> DataFrame:

@@ -21,7 +21,7 @@ from spokewise.functions.measures import (
     status_label,
     stock_band,
 )
-from spokewise.plans.common import line_rollup_aggs, measured_lines, order_rollup, product_dim
+from spokewise.plans.common import customers_with, line_rollup_aggs, measured_lines, order_rollup, product_dim
 from spokewise.tables import Tables
 
 
@@ -232,14 +232,12 @@ def shipment_exceptions(t: Tables) -> DataFrame:
 
     Delay descending, unshipped (null delay) last.
     """
-    o = t.orders.filter(
-        F.col("shipped_date").isNull()
-        | (F.col("required_date").isNotNull() & (F.col("shipped_date") > F.col("required_date")))
+    o = t.clean_where(
+        "order_headers", F.col("shipped_date").isNull() | (F.col("shipped_date") > F.col("required_date"))
     )
-    cust = t.customers.select("customer_id", full_name().alias("customer_name"))
     stores = t.dim("stores", t.clean("stores").select("store_id", "store_name"))
     return (
-        o.join(t.dim("customers", cust), "customer_id")
+        o.join(customers_with(t, full_name().alias("customer_name")), "customer_id")
         .join(stores, "store_id")
         .select(
             "order_id",

@@ -182,7 +182,8 @@ def category_profitability(t: Tables) -> DataFrame:
         "products",
         t.clean("products").join(t.dim("categories"), "category_id").select("product_id", "category_name"),
     )
-    done = t.clean_where("order_headers", F.col("order_status") == COMPLETED).select("order_id")
+    # Repeated orders don't matter to a semi join; as they are, adaptive execution can split a hot order.
+    done = t.raw("order_headers").filter(F.col("order_status") == COMPLETED).select("order_id")
     lines = measured_lines(t).join(done, "order_id", "left_semi").join(cats, "product_id")
     return (
         lines.groupBy("category_name")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from spokewise.functions.measures import full_name
 from spokewise.operators.histogram import histogram
+from spokewise.plans.common import customers_with
 from spokewise.tables import Tables
 
 
@@ -16,8 +17,8 @@ def delayed_orders(t: Tables) -> DataFrame:
     Orders without a ship date, a required date or a known store drop out.
     """
     stores = t.dim("stores", t.clean("stores").select("store_id", "store_name"))
-    late = t.orders.withColumn("delay_days", F.datediff("shipped_date", "required_date")).filter(
-        F.col("delay_days") > 0
+    late = t.clean_where("order_headers", F.col("shipped_date") > F.col("required_date")).withColumn(
+        "delay_days", F.datediff("shipped_date", "required_date")
     )
     return late.join(stores, "store_id").select(
         "order_id",
@@ -56,10 +57,9 @@ def delays_by_store(t: Tables) -> DataFrame:
 
 def bi_delayed_shipments(t: Tables) -> DataFrame:
     """Dashboard extract: every late-shipped order with the customer's name; order id ascending."""
-    cust = t.dim("customers", t.customers.select("customer_id", full_name().alias("full_name")))
     return (
         delayed_orders(t)
-        .join(cust, "customer_id")
+        .join(customers_with(t, full_name().alias("full_name")), "customer_id")
         .select("order_id", "full_name", "order_date", "required_date", "shipped_date", "delay_days", "store_name")
         .orderBy("order_id")
     )

@@ -11,17 +11,17 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.schema import FOREIGN_KEYS, PRIMARY_KEYS, TABLE_NAMES
+from spokewise.session import ensure_checkpoint_dir
 from spokewise.tables import Tables
 
 
 def _broken_rules(t: Tables, table: str) -> tuple[DataFrame, Column]:
     """Distinct rows of ``table`` with one marker column per reference, and the first rule broken."""
-    df = t.clean(table)
+    df = t.raw(table).distinct()
     rules: list[Column] = []
     keys = PRIMARY_KEYS[table]
     key_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
@@ -45,21 +45,17 @@ def raw_extract_load(t: Tables, out_dir: str) -> DataFrame:
     from the raw input and from the tables as written.
     """
     spark = t.spark
+    ensure_checkpoint_dir(spark)
     base = out_dir.rstrip("/")
     summaries = []
     for table in TABLE_NAMES:
         flagged, rule = _broken_rules(t, table)
         columns = t.raw(table).columns
-        flagged = flagged.select(*columns, rule.alias("rule")).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            flagged.filter(F.col("rule").isNull()).select(*columns).write.mode("overwrite").parquet(
-                f"{base}/tables/{table}"
-            )
-            flagged.filter(F.col("rule").isNotNull()).write.mode("overwrite").parquet(f"{base}/quarantine/{table}")
-        finally:
-            flagged.unpersist()
+        flagged = flagged.select(*columns, rule.alias("rule")).checkpoint()
+        flagged.filter(F.col("rule").isNull()).select(*columns).write.mode("overwrite").parquet(f"{base}/tables/{table}")
+        flagged.filter(F.col("rule").isNotNull()).write.mode("overwrite").parquet(f"{base}/quarantine/{table}")
         read = t.raw(table).agg(F.count(F.lit(1)).alias("rows_read"))
-        distinct = t.clean(table).agg(F.count(F.lit(1)).alias("distinct_rows"))
+        distinct = t.raw(table).distinct().agg(F.count(F.lit(1)).alias("distinct_rows"))
         written = spark.read.parquet(f"{base}/tables/{table}").agg(F.count(F.lit(1)).alias("rows_written"))
         quarantined = spark.read.parquet(f"{base}/quarantine/{table}").agg(
             F.count(F.lit(1)).alias("rows_quarantined")

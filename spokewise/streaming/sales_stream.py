@@ -24,6 +24,8 @@ from spokewise.schema import SCHEMAS
 from spokewise.tables import Tables
 
 STATE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Each batch reads the order headers once more, so it should be worth it.
+FILES_PER_BATCH = 1000
 
 
 def file_glob(folder: str, name: str) -> str:
@@ -32,7 +34,7 @@ def file_glob(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{{{name}}}"
 
 
-def line_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
+def line_stream(spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Order lines read as a stream of Parquet files at ``path`` (a folder or a glob)."""
     return (
         spark.readStream.schema(SCHEMAS["order_lines"])
@@ -72,14 +74,15 @@ def _line_totals() -> list:
         F.sum(F.col("new_order").cast("long")).alias("orders"),
         F.sum("quantity").alias("units"),
         F.count("quantity").alias("units_n"),
-        F.sum("net_e4").alias("net_e4"),
+        F.sum(F.col("net_e4").cast("decimal(38,0)")).alias("net_e4"),
         F.count("net_e4").alias("net_n"),
     ]
 
 
 def _totals() -> list:
     """Aggregates that add running totals together."""
-    return [F.sum(c).alias(c) for c in ("orders", "units", "units_n", "net_e4", "net_n")]
+    counts = [F.sum(c).alias(c) for c in ("orders", "units", "units_n", "net_n")]
+    return [*counts, F.sum(F.col("net_e4").cast("decimal(38,0)")).alias("net_e4")]
 
 
 def _latest_before(spark: SparkSession, root: str, version: int) -> str | None:
@@ -114,8 +117,9 @@ def read_totals(spark: SparkSession, root: str, keys: list[str]) -> DataFrame:
     if committed:
         df = spark.read.parquet(_committed_path(spark, root, committed[-1]))
     else:
-        empty = ", ".join(f"{k} string" for k in keys)
-        df = spark.createDataFrame([], f"{empty}, orders long, units long, units_n long, net_e4 long, net_n long")
+        types = {f.name: f.dataType.simpleString() for table in ("stores", "order_headers") for f in SCHEMAS[table]}
+        empty = ", ".join(f"{k} {types[k]}" for k in keys)
+        df = spark.createDataFrame([], f"{empty}, orders long, units long, units_n long, net_e4 decimal(38,0), net_n long")
     return df.select(
         *keys,
         F.col("orders").alias("orders"),
@@ -187,7 +191,7 @@ def run_daily_sales(t: Tables, lines: DataFrame, state_dir: str) -> DataFrame:
     return read_totals(spark, f"{base}/totals", ["order_date"])
 
 
-def header_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
+def header_stream(spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Order headers read as a stream of Parquet files at ``path``."""
     return (
         spark.readStream.schema(SCHEMAS["order_headers"])
@@ -199,14 +203,14 @@ def header_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> D
 def run_shipment_alerts(spark: SparkSession, headers: DataFrame, state_dir: str) -> DataFrame:
     """One alert per distinct order shipped after its required date, written exactly once.
 
-    Repeated headers are dropped with keyed state; alerts go to a Parquet sink whose commit log
+    Repeats of late headers are dropped with keyed state, which holds late orders only; alerts go to a Parquet sink whose commit log
     makes each batch's output appear once across restarts. Returns all alerts written so far.
     """
     _use_rocksdb(spark)
     base = state_dir.rstrip("/")
     alerts = (
-        headers.dropDuplicates(["order_id"])
-        .filter(F.col("required_date").isNotNull() & (F.col("shipped_date") > F.col("required_date")))
+        headers.filter(F.col("shipped_date") > F.col("required_date"))
+        .dropDuplicates(["order_id"])
         .select(
             "order_id",
             "store_id",

@@ -92,6 +92,19 @@ def test_raw_load_rerun_leaves_the_same_tables(spark, odd_dir):
     assert all(r["rule"] for r in rules)
 
 
+def test_raw_load_quarantines_each_row_without_a_key(spark, small_dir):
+    t = read_tables(spark, small_dir)
+    # Made-up orders: two different ones without an id, one of them sent twice.
+    odd = t.raw("order_headers").limit(1).withColumn("order_id", F.lit(None).cast("long"))
+    odd = odd.crossJoin(spark.createDataFrame([(1,), (4,), (4,)], "s tinyint")).withColumn("order_status", F.col("s"))
+    t.frames["order_headers"] = t.raw("order_headers").unionByName(odd.drop("s"))
+    out = _fresh("raw")
+    counts = {r["table_name"]: r for r in raw_extract_load(t, out).collect()}
+    assert spark.read.parquet(f"{out}/quarantine/order_headers").where("order_id is null").count() == 2
+    row = counts["order_headers"]
+    assert row["rows_read"] - row["duplicates_dropped"] - row["rows_quarantined"] == row["rows_written"]
+
+
 def sales_with_dates(t):
     from spokewise.functions.measures import money_sum
     from spokewise.plans.sales import completed_sales

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from spokewise.plans import behaviour, extracts, reports, sales
+from spokewise.plans import behaviour, extracts, reports, sales, shipping
 from spokewise.tables import read_tables
 
 
@@ -68,3 +68,51 @@ def test_order_headers_are_combined_before_every_shuffle(spark, small_dir, build
     df = build(read_tables(spark, small_dir))
     inputs = _exchange_inputs(df)
     assert inputs and all(name == "HashAggregate" for name in inputs)
+
+
+def test_late_orders_are_filtered_at_the_scan(spark, small_dir):
+    for build in (shipping.delay_summary, shipping.delays_by_store):
+        plan = _plan(build(read_tables(spark, small_dir)))
+        scan = [l for l in plan.splitlines() if "order_headers.parquet" in l][0]
+        assert "IsNotNull(shipped_date)" in scan and "IsNotNull(required_date)" in scan
+
+
+def _shuffled_joins(df, key: str) -> list[list[str]]:
+    """For each sort-merge join on ``key``, what lies under the sorts of its two sides."""
+    out = []
+
+    def walk(node):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return walk(node.initialPlan())
+        kids = [node.children().apply(i) for i in range(node.children().size())]
+        if node.nodeName() == "SortMergeJoin" and key in node.leftKeys().toString():
+            out.append([k.children().apply(0).nodeName() for k in kids])
+        for k in kids:
+            walk(k)
+
+    walk(df._jdf.queryExecution().executedPlan())
+    return out
+
+
+@pytest.mark.parametrize(
+    "build, key",
+    [
+        (sales.completed_sales, "customer_id"),
+        (sales.completed_store_revenue, "customer_id"),
+        (reports.shipment_exceptions, "customer_id"),
+        (shipping.bi_delayed_shipments, "customer_id"),
+        (sales.category_profitability, "order_id"),
+    ],
+)
+def test_joins_on_hot_keys_can_be_split(spark, small_dir, build, key):
+    # Adaptive execution splits a join only if both sides come straight from a shuffle.
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spokewise.broadcastMaxBytes": "0"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        joins = _shuffled_joins(build(read_tables(spark, small_dir)), key)
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    assert joins and all(side == "Exchange" for join in joins for side in join)
