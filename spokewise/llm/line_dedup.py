@@ -1,73 +1,76 @@
 """Remove runs of lines that the corpus repeats.
 
-A text's lines are cut into chunks of two lines or more at content-defined boundaries: after each
-line where a rolling hash over it and the line before is smaller than at both neighbours. Such a
-boundary moves with the text around it, so a passage of many lines is cut alike wherever it
-stands. A chunk whose bytes occur several times in the corpus stays where it first comes in its
-document of the smallest id, and is removed everywhere else.
-
-Texts of a single line have no chunks and stay, as do chunks of white space, null texts and
-documents without an id. Rows with one id count as one document and are treated alike: each keeps
-a chunk that only they hold, once. A document whose every chunk stands elsewhere is left empty.
-
-Chunks are counted by their whole text, combined before the shuffle; only hashes and positions are
-joined. So a passage found in any share of all documents never meets in one task.
+A run is two lines or more that stand one after the other. A rolling hash over two lines finds it at
+every line of every text, wherever it stands and whatever surrounds it: each pair of lines stays
+where it first comes in its document of the smallest id, and the lines of all its other places are
+removed. As a pair's first place can overlap a later place of another pair, a kept run can lose
+lines at its ends, but every line stays somewhere.
+
+Texts of a single line stay, as do pairs of white space, null texts and documents without an id. Rows
+with one id count as one document and are treated alike: each keeps a pair that only they hold,
+once. A document whose every line stands elsewhere is left empty.
+
+Pairs are counted by their hashes, combined before the shuffle. The bytes of those that occur several
+times are compared too; should two texts ever share a hash, neither is removed. So a passage found in
+any share of all documents never meets in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
-def _ends() -> Column:
-    """Numbers of the lines after which a chunk ends, from columns ``_lines`` and ``_rolling``.
-
-    ``_rolling`` starts with the hash over lines 1 and 2, so its entry k belongs to a boundary after line k + 2.
-    """
-    rolling = lambda k: F.get("_rolling", k)
-    n = F.size("_lines")
-    # The last line never stands alone, so the last boundary leaves two lines.
-    cut = F.filter(F.sequence(F.lit(2), n - 2), lambda k: (F.coalesce(rolling(k - 3) > rolling(k - 2), F.lit(True))) & (rolling(k - 1) > rolling(k - 2)))
-    return F.concat(F.when(n >= 4, cut).otherwise(F.array().cast("array<int>")), F.array(n))
-
-
-def chunks(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row for each chunk of lines: doc_id, first_line and n_lines (lines count from 1), content and its hash."""
-    lines = docs.select(F.col(doc_id).alias("doc_id"), F.split(F.col(text), "\n").alias("_lines")).where("doc_id is not null and size(_lines) >= 2")
-    hashed = lines.withColumn("_hashes", F.transform("_lines", lambda line: F.xxhash64(line)))
-    hash_of = lambda k: F.get("_hashes", k)
-    rolling = hashed.withColumn("_rolling", F.transform(F.sequence(F.lit(1), F.size("_hashes") - 1), lambda k: F.xxhash64(hash_of(k - 1), hash_of(k)))).drop("_hashes")
-    ended = rolling.withColumn("_ends", _ends())
-    first = lambda k: F.coalesce(F.get("_ends", k - 1), F.lit(0)) + 1
-    cut = F.transform("_ends", lambda end, k: F.struct(first(k).alias("first_line"), (end - first(k) + 1).alias("n_lines"), F.array_join(F.slice("_lines", first(k), end - first(k) + 1), "\n").alias("content")))
-    out = ended.select("doc_id", F.explode(cut).alias("c")).select("doc_id", "c.*")
-    return out.where(F.btrim("content", F.lit(" \t\n\x0b\f\r")) != "").withColumn("hash", F.xxhash64("content"))
-
-
-def repeated_chunks(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The chunks to remove: doc_id, first_line, n_lines and kept_in, the document that keeps the text."""
-    cut = chunks(docs, doc_id, text)
-    # Grouping by the text compares bytes. Should two texts ever share a hash, neither is removed.
-    alike = cut.groupBy("hash", "content").agg(F.count("*").alias("n"), F.min("doc_id").alias("kept_in"))
-    repeated = alike.groupBy("hash").agg(F.sum("n").alias("n"), F.min("kept_in").alias("kept_in"), F.count("*").alias("texts")).where("n > 1 and texts = 1")
-    places = cut.groupBy("doc_id", "hash", "first_line", "n_lines").agg(F.lit(1).alias("_one")).drop("_one")
-    found = places.join(repeated.select("hash", "kept_in"), "hash")
-    first = found.where("doc_id = kept_in").groupBy("hash").agg(F.min("first_line").alias("kept_line"))
-    own = found.where("doc_id = kept_in").join(first, "hash").where("first_line > kept_line").drop("kept_line")
-    return found.where("doc_id <> kept_in").unionByName(own).select("doc_id", "first_line", "n_lines", "kept_in")
+def _lines(text: Column) -> Column:
+    return F.split(text, "\n")
+
+
+def line_pairs(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """(doc_id, version, line, hash) of each line with the one after it; lines count from 1, ``version`` tells texts of one id apart."""
+    lines = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("version"), _lines(F.col(text)).alias("_lines")).where("doc_id is not null and size(_lines) >= 2")
+    blank = lambda line: F.btrim(line, F.lit(" \t\n\x0b\f\r")) == ""
+    hashed = lines.withColumn("_hashes", F.transform("_lines", lambda line: F.struct(F.xxhash64(line).alias("hash"), blank(line).alias("blank")))).drop("_lines")
+    of = lambda k: F.get("_hashes", k)
+    rolling = F.transform(F.sequence(F.lit(1), F.size("_hashes") - 1), lambda k: F.when(~(of(k - 1)["blank"] & of(k)["blank"]), F.xxhash64(of(k - 1)["hash"], of(k)["hash"])))
+    return hashed.select("doc_id", "version", F.posexplode(rolling).alias("line", "hash")).where("hash is not null").withColumn("line", F.col("line") + 1)
+
+
+def repeated_runs(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """The lines to remove: doc_id, version, first_line, n_lines and kept_in, the first document that has them. No two runs overlap."""
+    pairs = line_pairs(docs, doc_id, text)
+    repeated = pairs.groupBy("hash").agg(F.count("*").alias("n"), F.min("doc_id").alias("kept_in")).where("n > 1").drop("n")
+    found = pairs.join(repeated, "hash").distinct().checkpoint()
+    # The texts of all places of a hash must be one.
+    places = found.groupBy("doc_id", "version").agg(F.collect_list(F.struct("line", "hash")).alias("_places"))
+    texts = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("version"), F.col(text).alias("_text")).join(places, ["doc_id", "version"])
+    contents = texts.select(_lines(F.col("_text")).alias("_lines"), "_places").select("_lines", F.explode("_places").alias("p"))
+    contents = contents.select("p.hash", F.array_join(F.slice("_lines", F.col("p.line"), 2), "\n").alias("content")).distinct()
+    unlike = contents.groupBy("hash").agg(F.count("*").alias("texts")).where("texts > 1")
+    # Few hashes collide however many texts there are, so their broadcast stays small and spares a busy hash one task.
+    sure = found.join(F.broadcast(unlike), "hash", "left_anti")
+    first = sure.where("doc_id = kept_in").groupBy("hash", "version").agg(F.min("line").alias("kept_line"))
+    own = sure.where("doc_id = kept_in").join(first, ["hash", "version"]).where("line > kept_line").drop("kept_line")
+    gone = sure.where("doc_id <> kept_in").unionByName(own)
+    # Pairs that overlap and are kept in one document make one run; of two runs that overlap, the first has the common line.
+    rows = Window.partitionBy("doc_id", "version").orderBy("line")
+    overlaps = F.coalesce(F.lag("line").over(rows) == F.col("line") - 1, F.lit(False))
+    joined = gone.withColumns({"overlaps": overlaps, "same": F.coalesce(F.lag("kept_in").over(rows) == F.col("kept_in"), F.lit(False))})
+    runs = joined.withColumn("run", F.sum(F.when(F.col("overlaps") & F.col("same"), 0).otherwise(1)).over(rows))
+    spans = runs.groupBy("doc_id", "version", "run", "kept_in").agg(F.min(F.col("line") + F.col("overlaps").cast("int")).alias("first_line"), F.max("line").alias("last"))
+    return spans.select("doc_id", "version", "first_line", (F.col("last") + 2 - F.col("first_line")).alias("n_lines"), "kept_in")
 
 
 def remove_repeated(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", to: str = "removed") -> DataFrame:
-    """The table with repeated chunks cut from its texts, and a column listing what was cut.
+    """The table with repeated runs cut from its texts, and a column listing what was cut.
 
     ``to`` is an array of (first_line, n_lines, kept_in), null where nothing was; an existing column is replaced.
     """
-    gone = repeated_chunks(docs, doc_id, text).groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("first_line", "n_lines", "kept_in"))).alias("_gone"))
+    gone = repeated_runs(docs, doc_id, text).groupBy("doc_id", "version").agg(F.sort_array(F.collect_list(F.struct("first_line", "n_lines", "kept_in"))).alias("_gone"))
     names = [c for c in docs.columns if c != to]
-    rows = docs.select(F.col(doc_id).alias("_id"), F.struct(*names).alias("_row")).join(gone.withColumnRenamed("doc_id", "_id"), "_id", "left")
-    lines = F.split(F.col("_row")[text], "\n")
-    # What stays: the lines between one removed chunk and the next.
+    rows = docs.select(F.col(doc_id).alias("_id"), F.xxhash64(text).alias("_version"), F.struct(*names).alias("_row"))
+    rows = rows.join(gone.withColumnsRenamed({"doc_id": "_id", "version": "_version"}), ["_id", "_version"], "left")
+    lines = _lines(F.col("_row")[text])
+    # What stays: the lines between one removed run and the next.
     after = F.transform("_gone", lambda g: g["first_line"] + g["n_lines"])
     before = F.concat(F.transform("_gone", lambda g: g["first_line"]), F.array(F.size(lines) + 1))
     kept = F.zip_with(F.concat(F.array(F.lit(1)), after), before, lambda a, b: F.slice(lines, a, b - a))

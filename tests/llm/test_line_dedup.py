@@ -1,47 +1,46 @@
-"""Line chunks: shifts, copies, bytes, and a plain version of the whole removal."""
+"""Repeated lines: runs at any place, copies, and a plain version of the whole removal."""
 
-import collections
 import random
 
 from spokewise.llm import line_dedup
 
 
-def cut(spark, texts):
-    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    out = collections.defaultdict(list)
-    for r in sorted(line_dedup.chunks(df).collect(), key=lambda r: (r.doc_id, r.first_line)):
-        out[r.doc_id].append((r.first_line, r.n_lines, r.content))
-    return out
+def shortened(spark, texts):
+    df = spark.createDataFrame([(k, t, "x") for k, t in enumerate(texts)], "doc_id long, text string, removed string")
+    return sorted(line_dedup.remove_repeated(df).collect(), key=lambda r: r.doc_id)
 
 
-def test_chunks_cover_all_lines_and_move_with_their_text(spark):
+def test_runs_go_from_unlike_texts_whole(spark):
     rng = random.Random(1)
-    passage = [f"line {rng.random()}" for _ in range(40)]
-    texts = ["\n".join([f"x{k}{j}" for j in range(k)] + passage) for k in range(12)] + ["a", "a\nb", "a\nb\nc", ""]
-    found = cut(spark, texts)
-    for k, text in enumerate(texts):
-        if "\n" in text:
-            assert "\n".join(c for _, _, c in found[k]) == text and all(n >= 2 for _, n, _ in found[k])
-        else:
-            assert k not in found
-    common = set.intersection(*({c for _, _, c in found[k]} for k in range(12)))
-    assert sum(c.count("\n") + 1 for c in common) > 25
+    for n in (2, 5, 40):
+        run = [f"line {rng.random()}" for _ in range(n)]
+        around = [([f"x{k} {j}" for j in range(rng.randrange(1, 12))], [f"y{k} {j}" for j in range(rng.randrange(1, 12))]) for k in range(30)]
+        found = shortened(spark, ["\n".join(a + run + b) for a, b in around])
+        assert [r.text for r in found] == ["\n".join(a + run * (k == 0) + b) for k, (a, b) in enumerate(around)]
+        assert [r.removed and [tuple(x) for x in r.removed] for r in found] == [[(len(a) + 1, n, 0)] if k else None for k, (a, _) in enumerate(around)]
 
 
 def test_removal_equals_a_plain_version(spark):
     rng = random.Random(2)
     pool = [["α", "beta", "c"], ["d", "e"], ["f", "g", "h", "i"]] + [[f"{k}", f"{k}x", f"{k}y"] for k in range(8)]
     texts = ["\n".join(line for _ in range(rng.randrange(6)) for line in rng.choice(pool)) for _ in range(120)] + [" \n ", " \n ", "one\ntwo"] * 2
-    found = cut(spark, texts)
-    kept = {}
-    for k in sorted(found):
-        for first, _, content in found[k]:
-            kept.setdefault(content, (k, first))
-    want = [
-        "\n".join(c for first, _, c in found[k] if kept[c] == (k, first)) if k in found else text for k, text in enumerate(texts)
-    ]
-    df = spark.createDataFrame([(k, t, "x") for k, t in enumerate(texts)], "doc_id long, text string, removed string")
-    assert [r.text for r in sorted(line_dedup.remove_repeated(df).collect(), key=lambda r: r.doc_id)] == want
+    first, want = {}, []
+    for k, text in enumerate(texts):
+        lines, gone = text.split("\n"), set()
+        for at, pair in enumerate(zip(lines, lines[1:])):
+            if "".join(pair).strip() and first.setdefault(pair, (k, at)) != (k, at):
+                gone |= {at, at + 1}
+        want.append("\n".join(line for at, line in enumerate(lines) if at not in gone))
+    found = shortened(spark, texts)
+    assert [r.text for r in found] == want
+    assert {line for t in texts for line in t.split("\n")} == {line for t in want for line in t.split("\n")}
+    assert all(sum(x.n_lines for x in r.removed or []) == len(t.split("\n")) - len(r.text.split("\n")) * (r.text != "") for r, t in zip(found, texts) if t)
+
+
+def test_texts_of_one_id_keep_their_own_lines(spark):
+    rows = [(1, "a\nb\nc"), (2, "a\nb\nd"), (2, "e\nf\ng")]
+    found = line_dedup.remove_repeated(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r.text for r in found) == ["a\nb\nc", "d", "e\nf\ng"]
 
 
 def test_odd_rows(spark):
