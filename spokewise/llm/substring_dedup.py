@@ -1,19 +1,18 @@
-"""Passages that documents share: paragraph MinHash banding, exact verification, connected components.
-
-Copied passages seldom keep to line breaks, so paragraphs are cut by content: a paragraph is a run
-of ``WORDS`` words from an anchor, and a word is an anchor if the five words from it hash lowest
-among ``SPACING`` successive words. A passage copied into another document brings its anchors
-along; with more than 50 words it holds a whole paragraph. (Words are runs between white space,
-with A to Z lower-cased.)
-
-``BANDS`` bands, each of the anchor and ``ROWS`` MinHash values over five-word runs, find paragraphs
-that may be alike: a pair of one anchor and a Jaccard similarity of 0.8 collides with a chance of
-95 %, and a long passage has many paragraphs. Colliding paragraphs are joined with their texts and compared exactly. Those of a
-similarity of ``PERCENT`` per cent or more link; components of links are classes. A class found in
-two documents or more stays in the one of smallest id and is removed from the others.
-
-Texts of fewer than ``WORDS`` words, null texts and documents without an id have no paragraphs, and
-what only one document repeats stays. Rows with the same id count as one document.
+"""Passages that documents share: content-defined anchors, word-by-word extension, similarity of the whole stretch.
+
+Copied passages seldom keep to line breaks, so places to compare are chosen by content: a run of
+``RUN`` words is an anchor if it hashes lowest among ``SPACING`` successive ones. Texts that agree in
+25 words have an anchor in common there. So do near copies of more than 50 words: with a Jaccard
+similarity of 0.8 over five-word runs, so few words differ that 25 others agree in a row. (Words are
+runs between white space, with A to Z lower-cased.)
+
+Each anchor is compared with its first place in the document of smallest id that has it, and extended
+word by word to both sides as far as both texts agree. Stretches that agree with one document are
+joined across differing words while the whole has a similarity of ``PERCENT`` per cent or more. A
+passage of ``WORDS`` words or more is removed from the later document and stays in the earlier one.
+
+Shorter texts, null texts and documents without an id have no passages, and what only one document
+repeats stays. Rows with the same id count as one document.
 """
 
 from __future__ import annotations
@@ -22,125 +21,175 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spokewise.llm.components import components, release, stars
-from spokewise.llm.near_duplicates import combined, linked_pairs
-from spokewise.llm.text import blocks, mix, shingles
+from spokewise.llm.components import release
+from spokewise.llm.text import blocks, shingles
 
 WORDS = 32
-SPACING = 20
+RUN = 12
+SPACING = 14
 SHINGLE = 5
-BANDS = 3
-ROWS = 2
 PERCENT = 80
-# Paragraphs of a cluster that are compared with each other at a time.
-COMPARED = 20_000
-
-_FACTORS = np.random.default_rng(11).integers(1, 1 << 62, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+# Words before and from an anchor that are compared: agreement that goes on has its next anchor within them.
+BEFORE, FROM = 14, 40
 
 
 def anchors(runs: np.ndarray) -> np.ndarray:
-    """Places of a text's anchors, from the hashes of the five-word runs where a paragraph can start."""
-    if len(runs) <= SPACING:
-        return np.array([np.argmin(runs)]) if len(runs) else np.zeros(0, np.int64)
+    """Places of a text's anchors, from the hashes of its runs of words; at least ``SPACING`` of them."""
     lowest = np.lib.stride_tricks.sliding_window_view(runs, SPACING).argmin(axis=1) + np.arange(len(runs) - SPACING + 1)
     return lowest[np.concatenate([[True], lowest[1:] != lowest[:-1]])]
 
 
-def paragraphs(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For blocks of texts: each paragraph's text, first word, and hashes of its five-word runs."""
-    for block in blocks(texts):
-        runs, first = shingles(block.word_hashes(), block.bounds, SHINGLE)
-        found = [anchors(runs[first[k] : first[k] + max(n - WORDS + 1, 0)]) for k, n in enumerate(np.diff(block.bounds).tolist())]
-        rows = np.repeat(np.arange(len(block)), [len(a) for a in found])
-        places = np.concatenate(found).astype(np.int64)
-        for k in range(0, len(rows), 100_000):
-            part, place = rows[k : k + 100_000], places[k : k + 100_000]
-            yield part + block.first, place, runs[(first[part] + place)[:, None] + np.arange(WORDS - SHINGLE + 1)]
+def _places(docs: DataFrame) -> DataFrame:
+    """(doc_id, version, place, anchor) of all anchors."""
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in blocks(batch.column(2)):
+                runs, first = shingles(block.word_hashes(), block.bounds, RUN)
+                long = np.flatnonzero(np.diff(block.bounds) >= WORDS)
+                found = [anchors(runs[first[k] : first[k + 1]]) for k in long]
+                if found:
+                    rows, places = np.repeat(long, [len(a) for a in found]), np.concatenate(found)
+                    yield pa.RecordBatch.from_arrays([*(batch.column(c).take(pa.array(rows + block.first)) for c in (0, 1)), pa.array(places, pa.int32()), pa.array(runs[first[rows] + places].view(np.int64))], ["doc_id", "version", "place", "anchor"])
 
-def paragraph_ids(runs: np.ndarray) -> np.ndarray:
-    """Equal for equal paragraphs."""
-    return (mix(runs.sum(axis=1, dtype=np.uint64)) >> np.uint64(1)).astype(np.int64)
+    return docs.mapInArrow(run, "doc_id long, version int, place int, anchor long")
 
 
-def band_hashes(runs: np.ndarray) -> np.ndarray:
-    lowest = np.stack([(runs * f).min(axis=1) for f in _FACTORS], axis=1).reshape(-1, BANDS, ROWS)
-    # The anchor belongs to every band: paragraphs of one text that overlap never collide.
-    out = np.repeat(mix(runs[:, :1]), BANDS, axis=1)
-    for row in range(ROWS):
-        out = mix(out + lowest[:, :, row])
-    return out ^ (np.arange(BANDS, dtype=np.uint64) << np.uint64(60))
+def around(words: np.ndarray, low: np.ndarray, high: np.ndarray, places: np.ndarray, outside: int) -> np.ndarray:
+    """The words around each place, and ``outside`` where its text, from ``low`` to ``high``, has none."""
+    at = (low + places)[:, None] + np.arange(-BEFORE, FROM)
+    inside = (at >= low[:, None]) & (at < high[:, None])
+    return np.where(inside, words[np.where(inside, at, 0)] | np.uint32(2), np.uint32(outside))
 
 
-def _places(docs: DataFrame) -> DataFrame:
-    """(doc_id, first_word, paragraph) of all paragraphs."""
+def _listed(column: pa.Array, block) -> tuple[np.ndarray, pa.Array]:
+    """The entries of a block's lists, and the text of each."""
+    part = column.slice(block.first, len(block))
+    return np.repeat(np.arange(len(block)), part.value_lengths().to_numpy(zero_copy_only=False)), part.flatten()
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows, places, runs in paragraphs(batch.column(1)):
-                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows)), pa.array(places), pa.array(paragraph_ids(runs))], ["doc_id", "first_word", "paragraph"])
 
-    return docs.mapInArrow(run, "doc_id long, first_word long, paragraph long")
+def _ends(held: DataFrame) -> DataFrame:
+    """Later places of anchors with the first ones, without those between others that agree with the same document.
 
+    Runs of words that touch agree throughout, so only where they begin and end is anything left to
+    compare. ``n_sure`` words from a beginning agree.
+    """
+    kept = held.where("doc_id = low").groupBy("anchor").agg(F.min(F.struct("version", "place")).alias("k"))
+    kept = kept.select("anchor", F.col("k.version").alias("kept_version"), F.col("k.place").alias("kept_place"))
+    later = held.where("doc_id > low").distinct().join(kept, "anchor").withColumnRenamed("low", "kept_in")
+    row = ["doc_id", "version", "kept_in", "kept_version", F.col("kept_place") - F.col("place")]
+    order = Window.partitionBy(*row).orderBy("place")
+    begins = F.coalesce(F.col("place") - F.lag("place").over(order) > RUN, F.lit(True))
+    ends = F.coalesce(F.lead("place").over(order) - F.col("place") > RUN, F.lit(True))
+    edges = later.withColumns({"begins": begins, "ends": ends}).where("begins or ends")
+    sure = F.when(F.col("begins") & ~F.col("ends"), F.lead("place").over(order) - F.col("place")).otherwise(0) + RUN
+    return edges.withColumn("n_sure", sure).drop("begins", "ends")
 
-def _collisions(docs: DataFrame) -> DataFrame:
-    """(signature, set) rows that join paragraphs which share a band."""
+
+def _surroundings(docs: DataFrame, ends: DataFrame) -> DataFrame:
+    """Each anchor's first place with the words around it."""
+    kept = ends.select("anchor", F.col("kept_in").alias("doc_id"), F.col("kept_version").alias("version"), F.col("kept_place").alias("place")).distinct()
+    lists = kept.groupBy("doc_id", "version").agg(F.collect_list(F.struct("anchor", "place")).alias("places"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(band_hashes(runs), paragraph_ids(runs)) for _, _, runs in paragraphs(batch.column(1))]
-            if found:
-                yield from combined(np.concatenate([b.ravel() for b, _ in found]), np.repeat(np.concatenate([p for _, p in found]), BANDS))
-
-    return docs.mapInArrow(run, "signature long, set long")
-
-
-def _verified(docs: DataFrame, places: DataFrame, clusters: DataFrame) -> DataFrame:
-    """Links (a, b) between paragraphs of a cluster that are similar enough."""
-    wanted = clusters.join(places.groupBy("paragraph").agg(F.min("doc_id").alias("doc_id")), "paragraph")
-    lists = wanted.groupBy("doc_id").agg(F.collect_list("paragraph").alias("paragraphs"), F.collect_list("component").alias("clusters"))
+            for block in blocks(batch.column(2)):
+                rows, entries = _listed(batch.column(3), block)
+                words = block.word_hashes().astype(np.uint32)
+                for k in range(0, len(rows) if len(words) else 0, 50_000):
+                    part, some = rows[k : k + 50_000], entries.slice(k, 50_000)
+                    anchor, place = some.flatten()
+                    found = around(words, block.bounds[part], block.bounds[part + 1], place.to_numpy(), 0)
+                    yield pa.RecordBatch.from_arrays([anchor, pa.array([f.tobytes() for f in found], pa.binary())], ["anchor", "words"])
+
+    return docs.join(lists, ["doc_id", "version"]).dropDuplicates(["doc_id", "version"]).select("doc_id", "version", "text", "places").mapInArrow(run, "anchor long, words binary")
+
+
+def similar(a: list[int], b: list[int]) -> list[int] | None:
+    """Both stretches and what is between as one, if it is similar enough.
+
+    A stretch is its start and end in the later text, those in the earlier one, and how many five-word runs agree.
+    """
+    if b[0] - a[0] == b[2] - a[2] and b[0] <= a[1] - SHINGLE + 1:  # they overlap
+        end = max(a[1], b[1])
+        return [a[0], end, a[2], max(a[3], b[3]), a[4] + end - a[1]]
+    if b[0] < a[1] - SHINGLE or b[2] < a[3] - SHINGLE:
+        return None
+    both = a[4] + b[4]
+    either = (b[1] - a[0]) + (b[3] - a[2]) - 2 * (SHINGLE - 1) - both
+    return [a[0], b[1], a[2], b[3], both] if 100 * both >= PERCENT * either else None
+
+
+def joined(stretches: list[list[int]]) -> list[list[int]]:
+    """Stretches, sorted by start, joined where the whole is similar enough."""
+    out: list[list[int]] = []
+    for stretch in stretches:
+        while out and (whole := similar(out[-1], stretch)):
+            stretch = whole
+            out.pop()
+        out.append(stretch)
+    return [s for s in out if s[1] - s[0] >= WORDS]
+
+
+def _matches(docs: DataFrame, later: DataFrame) -> DataFrame:
+    """Passages of documents that an earlier one has, with their places in both."""
+    lists = later.groupBy("doc_id", "version").agg(F.collect_list(F.struct("place", "kept_in", "kept_place", "n_sure", "words")).alias("places"))
+    names = ["doc_id", "first_word", "n_words", "kept_in", "kept_first", "kept_words"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            own = [dict(zip(p, c)) for p, c in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist())]
-            for rows, _, runs in paragraphs(batch.column(0)):
-                ids = paragraph_ids(runs).tolist()
-                found = [(k, p, own[r].pop(p)) for k, (r, p) in enumerate(zip(rows.tolist(), ids)) if p in own[r]]
-                hashes = [runs[k].tobytes() for k, _, _ in found]
-                yield pa.RecordBatch.from_arrays([pa.array([c for _, _, c in found], pa.int64()), pa.array([p for _, p, _ in found], pa.int64()), pa.array(hashes, pa.binary())], ["cluster", "paragraph", "runs"])
-
-    texts = docs.join(lists, "doc_id").select("text", "paragraphs", "clusters").mapInArrow(run, "cluster long, paragraph long, runs binary").checkpoint()
-    release(docs.sparkSession)
-    # A cluster's paragraphs go into blocks; each block is compared with itself and every other.
-    volume = texts.groupBy("cluster").agg(F.ceil(F.count("*") / (COMPARED / 2)).cast("int").alias("blocks"))
-    blocked = texts.join(volume, "cluster").withColumn("own", F.pmod("paragraph", F.col("blocks")).cast("int"))
-    compared = blocked.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    named = compared.select("cluster", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "paragraph", "runs")
-
-    def compare(table: pa.Table) -> pa.Table:
-        sets = {p: np.unique(np.frombuffer(r, np.uint64)) for p, r in zip(table.column("paragraph").to_pylist(), table.column("runs").to_pylist())}
-        found = linked_pairs(sets, PERCENT)
-        return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
-
-    return named.groupBy("cluster", "low", "high").applyInArrow(compare, "a long, b long")
+            ids = batch.column(0).to_pylist()
+            for block in blocks(batch.column(2)):
+                rows, entries = _listed(batch.column(3), block)
+                words, found = block.word_hashes().astype(np.uint32), {}
+                for k in range(0, len(rows) if len(words) else 0, 50_000):
+                    part = rows[k : k + 50_000]
+                    place, kept_in, kept_place, sure, other = entries.slice(k, 50_000).flatten()
+                    place, kept_place = place.to_numpy().astype(np.int64), kept_place.to_numpy().astype(np.int64)
+                    other = np.frombuffer(b"".join(other.to_pylist()), np.uint32).reshape(-1, BEFORE + FROM)
+                    differ = around(words, block.bounds[part], block.bounds[part + 1], place, 1) != other
+                    edge = np.ones((len(part), 1), bool)
+                    right = np.hstack([differ[:, BEFORE:], edge]).argmax(axis=1)
+                    right = np.where(right >= RUN, np.maximum(right, sure.to_numpy()), 0)
+                    left = np.hstack([differ[:, :BEFORE][:, ::-1], edge]).argmax(axis=1)
+                    values = np.stack([place - left, place + right, kept_place - left, kept_place + right, left + right - SHINGLE + 1], axis=1)
+                    for row, kept, value in zip(part[right >= RUN].tolist(), kept_in.to_numpy()[right >= RUN].tolist(), values[right >= RUN].tolist()):
+                        found.setdefault((row, kept), []).append(value)
+                out = [(ids[block.first + row], s[0], s[1] - s[0], kept, s[2], s[3] - s[2]) for (row, kept), all_of in found.items() for s in joined(sorted(all_of))]
+                if out:
+                    yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*out)], names)
+
+    return docs.join(lists, ["doc_id", "version"]).select("doc_id", "version", "text", "places").mapInArrow(run, ", ".join(f"{n} long" for n in names))
 
 
 def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Every place of a paragraph that documents share: doc_id, first_word, n_words, passage_id, kept_in, removed."""
-    docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")).where("doc_id is not null and text is not null")
-    places = _places(docs)
-    clusters = components(stars(_collisions(docs), "signature", "set")).withColumnRenamed("node", "paragraph")
-    linked = components(_verified(docs, places, clusters)).select(F.col("node").alias("paragraph"), F.col("component").alias("passage_id"))
-    seen = places.groupBy("paragraph").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).join(linked, "paragraph", "left")
-    named = seen.where("low < high or passage_id is not null").withColumn("passage_id", F.coalesce("passage_id", "paragraph")).checkpoint()
+    """Every place of a passage that documents share: doc_id, first_word, n_words, passage_id, kept_in, removed."""
+    docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.hash(text).alias("version"), F.col(text).alias("text")).where("doc_id is not null and text is not null")
+    places = _places(docs).checkpoint()
+    shared = places.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").drop("high")
+    held = places.join(shared, "anchor").checkpoint()
+    del places, shared  # and with them their files
+    release(docs.sparkSession)
+    ends = _ends(held).checkpoint()
+    del held
+    release(docs.sparkSession)
+    words = _surroundings(docs, ends).checkpoint()
+    release(docs.sparkSession)
+    found = _matches(docs, ends.join(words, "anchor")).distinct().checkpoint()
+    del ends, words
     release(docs.sparkSession)
-    shared = named.groupBy("passage_id").agg(F.min("low").alias("kept_in"), F.max("high").alias("last")).where("kept_in < last").drop("last")
-    wanted = named.select("paragraph", "passage_id").join(shared, "passage_id").checkpoint()
-    found = places.join(wanted, "paragraph").select("doc_id", "first_word", F.lit(WORDS).alias("n_words"), "passage_id", "kept_in")
-    return found.withColumn("removed", F.col("doc_id") != F.col("kept_in"))
+    # Places in the earlier document that overlap are one passage.
+    place = ["kept_in", "kept_first", "kept_words"]
+    before = Window.partitionBy("kept_in").orderBy("kept_first", "kept_words")
+    end = F.max(F.col("kept_first") + F.col("kept_words")).over(before.rowsBetween(Window.unboundedPreceding, -1))
+    starts = found.select(place).distinct().withColumn("start", F.when(F.coalesce(end <= F.col("kept_first"), F.lit(True)), F.col("kept_first")))
+    passages = starts.withColumn("start", F.max("start").over(before)).withColumn("passage_id", F.xxhash64("kept_in", "start"))
+    copies = found.join(passages, place).select("doc_id", "first_word", "n_words", "passage_id", "kept_in", F.lit(True).alias("removed"))
+    whole = passages.groupBy("kept_in", "start", "passage_id").agg(F.max(F.col("kept_first") + F.col("kept_words")).alias("end"))
+    return copies.unionByName(whole.select(F.col("kept_in").alias("doc_id"), F.col("start").alias("first_word"), (F.col("end") - F.col("start")).alias("n_words"), "passage_id", "kept_in", F.lit(False).alias("removed")))
 
 
 def shared_passages(spark: SparkSession, folder: str) -> DataFrame:

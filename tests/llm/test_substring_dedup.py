@@ -44,5 +44,27 @@ def test_near_copies_share_a_class(spark):
     assert len({r.passage_id for r in found}) < len(found) / 3
 
 
+def test_short_near_copies_are_found_whole(spark):
+    rng, rows, want = random.Random(6), [], {}
+    for k, (n, changed) in enumerate([(51, [25]), (55, [27]), (60, [30]), (100, [33, 66])] * 10):
+        passage = words(rng, n)
+        copy = [f"x{k}" if at in changed else w for at, w in enumerate(passage)]
+        before = rng.randrange(60)
+        rows += [(k, " ".join(words(rng, 40) + passage + words(rng, 40))), (100 + k, " ".join(words(rng, before) + copy + words(rng, 40)))]
+        want |= {k: (40, n, k, False), 100 + k: (before, n, k, True)}
+    found = substring_dedup.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(found) == len(want) and {r.doc_id: (r.first_word, r.n_words, r.kept_in, r.removed) for r in found} == want
+
+
+def test_exact_copies_are_found_whole(spark):
+    rng, rows, want = random.Random(7), [], {}
+    for k in range(40):
+        passage, before = words(rng, 51 + 3 * k), rng.randrange(60)
+        rows += [(k, " ".join(passage)), (100 + k, " ".join(words(rng, before) + passage + words(rng, 40)))]
+        want |= {k: (0, len(passage)), 100 + k: (before, len(passage))}
+    found = substring_dedup.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(found) == len(want) and {r.doc_id: (r.first_word, r.n_words) for r in found} == want
+
+
 def test_empty_table(spark):
     assert substring_dedup.repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
