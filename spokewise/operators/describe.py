@@ -4,33 +4,31 @@
 non-null values. Count, mean, sample deviation, minimum and maximum come from one aggregation.
 
 Exact quartiles are interpolated between the order statistics at position ``q x (count - 1)``.
-Rather than sorting the column or gathering it in one task, they are found by bracketing:
-
-1. one pass computes, next to the moments, approximate quantiles slightly below and above each
-   target (Spark's ``percentile_approx``, rank error at most ``count / accuracy``);
-2. a second pass counts, with plain conditional counts, the values under each bracket and inside
-   it, which fixes the rank of every bracketed value;
-3. while a bracket still holds more than ``max_bracket`` values it is narrowed the same way
-   within itself, until its bounds stop moving (a bracket held by a few heavily repeated values
-   cannot shrink, and needs no fetch of many pairs); then the (value, frequency) pairs inside the
-   brackets are fetched and the two order statistics read off. A bracket of one value needs no
-   fetch.
-
-Every pass is a scan with partial aggregation; no shuffle of raw rows and no global sort occurs.
-The approximate mode stops after step 1 and reports ``percentile_approx`` values directly.
+They are found by repeated histograms, without sorting or gathering a column. The first one divides a column's
+range into ``BUCKETS`` equal parts and takes each part's count, minimum and maximum. The counts tell which
+part holds a wanted rank, and the next pass divides only that part, from its own minimum to its maximum. A
+rank is settled when it is its part's first or last one, or when the part holds a single value.
+
+Every pass divides what is left by ``BUCKETS``, so two or three are enough for most columns; all columns
+and ranks share them. Only bucket counts reach the driver, at most ``BUCKETS`` for each rank.
+The approximate mode needs no histogram and reports ``percentile_approx`` values directly.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 QUARTILES = (0.25, 0.5, 0.75)
 DEFAULT_ACCURACY = 10_000
-MAX_BRACKET = 200_000
+BUCKETS = 1024
 
 RESULT_SCHEMA = T.StructType(
     [
@@ -66,23 +64,23 @@ def date_days(name: str) -> Measure:
 
 
 @dataclass
-class _Bracket:
+class _Range:
+    """A stretch of a measure's values that holds wanted ranks; ``below`` values are smaller than ``low``."""
+
     measure: int
-    rank: int  # 0-based rank of the lower order statistic
-    lo: float
-    hi: float
-    below: int = 0  # values strictly under lo
-    inside: int = 0  # values in [lo, hi]
-    settled: bool = False  # narrowing no longer moves the bounds
+    low: float
+    high: float
+    below: int
+    ranks: list[int]
+
 
+def describe(df: DataFrame, measures: list[Measure], exact: bool = True, accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+    """Summary statistics of ``measures`` over ``df``; see the module docstring.
 
-def describe(df: DataFrame, measures: list[Measure], exact: bool = True,
-             accuracy: int = DEFAULT_ACCURACY, max_bracket: int = MAX_BRACKET) -> DataFrame:
-    """Summary statistics of ``measures`` over ``df``; see the module docstring."""
+    NaN and infinite values are left out like nulls.
+    """
     spark = df.sparkSession
-    values = df.select(*[m.expr.alias(f"m{i}") for i, m in enumerate(measures)])
-    eps = 3.0 / accuracy
-    probes: list[list[float]] = []
+    values = df.select(*[F.when(F.abs(m.expr) < float("inf"), m.expr).alias(f"m{i}") for i, m in enumerate(measures)])
     aggs = []
     for i, m in enumerate(measures):
         c = F.col(f"m{i}")
@@ -93,149 +91,74 @@ def describe(df: DataFrame, measures: list[Measure], exact: bool = True,
             F.min(c).alias(f"min{i}"),
             F.max(c).alias(f"max{i}"),
         ]
-        if exact:
-            p = []
-            for q in QUARTILES:
-                p += [max(q - eps, 0.0), min(q + eps, 1.0)]
-        else:
-            p = list(QUARTILES)
-        probes.append(p)
-        aggs.append(F.percentile_approx(c, p, accuracy).alias(f"pa{i}"))
+        if not exact:
+            aggs.append(F.percentile_approx(c, list(QUARTILES), accuracy).alias(f"pa{i}"))
     first = values.agg(*aggs).first()
 
-    quartiles: dict[int, list[float | None]] = {}
+    positions = {i: [q * (first[f"n{i}"] - 1) for q in QUARTILES] for i in range(len(measures)) if first[f"n{i}"]}
+    found = {}
     if exact:
-        quartiles = _exact_quartiles(values, measures, first, accuracy, max_bracket)
+        ranks = {i: sorted({r for p in own for r in (math.floor(p), math.ceil(p))}) for i, own in positions.items()}
+        found = _order_statistics(values, [_Range(i, first[f"min{i}"], first[f"max{i}"], 0, own) for i, own in ranks.items()])
     rows = []
     for i, m in enumerate(measures):
-        n = first[f"n{i}"]
-        if not n:
+        if i not in positions:
             rows.append((m.name, 0, None, None, None, None, None, None, None))
             continue
-        qs = quartiles[i] if exact else [float(v) for v in first[f"pa{i}"]]
+        if exact:
+            ends = [(found[i, math.floor(p)], found[i, math.ceil(p)], p % 1) for p in positions[i]]
+            quartiles = [low + part * (high - low) for low, high, part in ends]
+        else:
+            quartiles = [float(v) for v in first[f"pa{i}"]]
         std = None if m.is_date else first[f"std{i}"]
-        rows.append(
-            (m.name, int(n), float(first[f"mean{i}"]), None if std is None else float(std),
-             float(first[f"min{i}"]), *qs, float(first[f"max{i}"]))
-        )
+        rows.append((m.name, first[f"n{i}"], first[f"mean{i}"], std, first[f"min{i}"], *quartiles, first[f"max{i}"]))
     return spark.createDataFrame(rows, RESULT_SCHEMA)
 
 
-def _exact_quartiles(values: DataFrame, measures: list[Measure], first, accuracy: int,
-                     max_bracket: int) -> dict[int, list[float | None]]:
-    brackets: list[_Bracket] = []
-    positions: dict[tuple[int, int], float] = {}
-    for i, _ in enumerate(measures):
-        n = first[f"n{i}"]
-        if not n:
-            continue
-        approx = first[f"pa{i}"]
-        for j, q in enumerate(QUARTILES):
-            pos = q * (n - 1)
-            positions[(i, j)] = pos
-            brackets.append(_Bracket(i, int(pos), float(approx[2 * j]), float(approx[2 * j + 1])))
-    if not brackets:
-        return {}
-    _count_brackets(values, brackets, first)
-    for _ in range(8):
-        wide = [b for b in brackets if b.lo < b.hi and b.inside > max_bracket and not b.settled]
-        if not wide:
-            break
-        before = [(b.lo, b.hi) for b in wide]
-        _narrow(values, wide, accuracy)
-        for b, old in zip(wide, before):
-            b.settled = (b.lo, b.hi) == old
-        _count_brackets(values, wide, first)
-    stats = _order_statistics(values, brackets)
-    out: dict[int, list[float | None]] = {}
-    for idx, b in enumerate(brackets):
-        j = idx % len(QUARTILES)
-        pos = positions[(b.measure, j)]
-        lower, upper = stats[idx]
-        frac = pos - b.rank
-        out.setdefault(b.measure, []).append(lower + frac * (upper - lower) if frac else lower)
+def _order_statistics(values: DataFrame, ranges: list[_Range]) -> dict[tuple[int, int], float]:
+    """The value at each wanted rank, counted from 0, by (measure, rank)."""
+    found: dict[tuple[int, int], float] = {}
+    while ranges:
+        narrower = []
+        for r, buckets in zip(ranges, _histograms(values, ranges)):
+            below = r.below
+            for count, low, high in buckets:
+                inside = [k for k in r.ranks if below <= k < below + count]
+                ends = {below: low, below + count - 1: high}
+                found |= {(r.measure, k): ends.get(k, low) for k in inside if k in ends or low == high}
+                left = [k for k in inside if (r.measure, k) not in found]
+                if left:
+                    narrower.append(_Range(r.measure, low, high, below, left))
+                below += count
+        ranges = narrower
+    return found
+
+
+def _histograms(values: DataFrame, ranges: list[_Range]) -> list[list[tuple[int, float, float]]]:
+    """For each range its buckets in order, as (count, lowest value, highest value); one pass for all."""
+    size = len(ranges) * BUCKETS
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, lows, highs = np.zeros(size, np.int64), np.full(size, np.inf), np.full(size, -np.inf)
+        for batch in batches:
+            columns = [c.to_numpy(zero_copy_only=False) for c in batch.columns]
+            for k, r in enumerate(ranges):
+                x = columns[place[r.measure]]
+                x = x[(x >= r.low) & (x <= r.high)]
+                # Halves keep the width finite; a range of one value has one bucket.
+                part = (x / 2 - r.low / 2) / ((r.high / 2 - r.low / 2) or 1)
+                key = k * buckets + np.minimum(part * buckets, buckets - 1).astype(np.int64)
+                counts += np.bincount(key, minlength=size)
+                np.minimum.at(lows, key, x)
+                np.maximum.at(highs, key, x)
+        some = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(c[some]) for c in (np.arange(size), counts, lows, highs)], ["key", "n", "low", "high"])
+
+    buckets, used = BUCKETS, sorted({r.measure for r in ranges})
+    place = {measure: k for k, measure in enumerate(used)}
+    parts = values.select(*(f"m{measure}" for measure in used)).mapInArrow(run, "key long, n long, low double, high double")
+    found = parts.groupBy("key").agg(F.sum("n").alias("n"), F.min("low").alias("low"), F.max("high").alias("high"))
+    out: list[list[tuple[int, float, float]]] = [[] for _ in ranges]
+    for r in sorted(found.collect()):
+        out[r.key // BUCKETS].append((r.n, r.low, r.high))
     return out
-
-
-def _count_brackets(values: DataFrame, brackets: list[_Bracket], first) -> None:
-    """Count values under and inside each bracket; widen a bracket that misses its ranks."""
-    aggs = []
-    for k, b in enumerate(brackets):
-        c = F.col(f"m{b.measure}")
-        aggs += [
-            F.count_if(c < F.lit(b.lo)).alias(f"b{k}"),
-            F.count_if((c >= F.lit(b.lo)) & (c <= F.lit(b.hi))).alias(f"i{k}"),
-        ]
-    row = values.agg(*aggs).first()
-    retry = []
-    for k, b in enumerate(brackets):
-        b.below, b.inside = int(row[f"b{k}"]), int(row[f"i{k}"])
-        n = int(first[f"n{b.measure}"])
-        upper_rank = min(b.rank + 1, n - 1)
-        if not (b.below <= b.rank and b.below + b.inside > upper_rank):
-            b.lo, b.hi = float(first[f"min{b.measure}"]), float(first[f"max{b.measure}"])
-            retry.append(b)
-    if retry:
-        _count_brackets(values, retry, first)
-
-
-def _narrow(values: DataFrame, brackets: list[_Bracket], accuracy: int) -> None:
-    """Replace each bracket by a narrower one found by approximate quantiles inside it."""
-    eps = 3.0 / accuracy
-    aggs = []
-    for k, b in enumerate(brackets):
-        c = F.col(f"m{b.measure}")
-        inside = F.when((c >= F.lit(b.lo)) & (c <= F.lit(b.hi)), c)
-        rel_lo = max((b.rank - b.below) / b.inside - eps, 0.0)
-        rel_hi = min((b.rank + 1 - b.below) / b.inside + eps, 1.0)
-        aggs.append(F.percentile_approx(inside, [rel_lo, rel_hi], accuracy).alias(f"p{k}"))
-    row = values.agg(*aggs).first()
-    for k, b in enumerate(brackets):
-        lo, hi = row[f"p{k}"]
-        b.lo, b.hi = float(lo), float(hi)
-
-
-def _order_statistics(values: DataFrame, all_brackets: list[_Bracket]) -> list[tuple[float, float]]:
-    """Fetch (value, frequency) pairs inside each bracket and read the two order statistics.
-
-    A bracket holding a single value answers both statistics without a fetch.
-    """
-    answers: dict[int, tuple[float, float]] = {i: (b.lo, b.lo) for i, b in enumerate(all_brackets) if b.lo == b.hi}
-    todo = [i for i in range(len(all_brackets)) if i not in answers]
-    if not todo:
-        return [answers[i] for i in range(len(all_brackets))]
-    brackets = [all_brackets[i] for i in todo]
-    tagged = F.explode(
-        F.filter(
-            F.array(
-                *[
-                    F.when(
-                        (F.col(f"m{b.measure}") >= F.lit(b.lo)) & (F.col(f"m{b.measure}") <= F.lit(b.hi)),
-                        F.struct(F.lit(k).alias("k"), F.col(f"m{b.measure}").alias("v")),
-                    )
-                    for k, b in enumerate(brackets)
-                ]
-            ),
-            lambda x: x.isNotNull(),
-        )
-    )
-    freq = values.select(tagged.alias("t")).groupBy("t.k", "t.v").agg(F.count(F.lit(1)).alias("f"))
-    per_bracket: dict[int, list[tuple[float, int]]] = {}
-    for r in freq.collect():
-        per_bracket.setdefault(int(r["k"]), []).append((float(r["v"]), int(r["f"])))
-    for k, b in enumerate(brackets):
-        pairs = sorted(per_bracket.get(k, []))
-        answers[todo[k]] = (_at(pairs, b.rank - b.below), _at(pairs, b.rank + 1 - b.below, fallback=True))
-    return [answers[i] for i in range(len(all_brackets))]
-
-
-def _at(pairs: list[tuple[float, int]], rank: int, fallback: bool = False) -> float:
-    """The value of 0-based ``rank`` in a sorted frequency list (the last value past the end)."""
-    seen = 0
-    for v, f in pairs:
-        seen += f
-        if rank < seen:
-            return v
-    if fallback and pairs:
-        return pairs[-1][0]
-    raise ValueError("rank outside bracket")

@@ -3,15 +3,13 @@ and the customer segmentation run. Each takes the table bundle and folders to wr
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.plans import quality, reports, views
-from spokewise.plans.customers import customer_ltv
 from spokewise.plans.extracts import bi_store
 from spokewise.plans.sales import kpi_dashboard
-from spokewise.plans.segmentation import customer_segments, label_segments, segment_summary
+from spokewise.plans.segmentation import segment_summary, segmented_customers
 from spokewise.sources.catalog import catalog_tables, create_typed_tables
 from spokewise.sources.csv import write_csv
 from spokewise.sources.exports import export_bi_extracts, export_insights
@@ -76,16 +74,9 @@ def customer_segmentation_job(t: Tables, out_dir: str, k: int = 4, seed: int = 4
     """
     spark = t.spark
     base = out_dir.rstrip("/")
-    ltv = customer_ltv(t)
-    segmented = customer_segments(ltv, k, seed, n_init, max_iter).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        labels = label_segments(segmented)
-        result = segmented.join(labels.select("customer_id", "segment_label"), "customer_id").select(
-            "customer_id", "total_orders", "lifetime_value", "lifespan_days", "segment_label"
-        )
-        result.write.mode("overwrite").parquet(f"{base}/customer_segments")
-    finally:
-        segmented.unpersist()
+    segmented = segmented_customers(t, k, seed, n_init, max_iter)
+    result = segmented.select("customer_id", "total_orders", "lifetime_value", "lifespan_days", "segment_label")
+    result.write.mode("overwrite").parquet(f"{base}/customer_segments")
     written = spark.read.parquet(f"{base}/customer_segments")
     write_csv(written, f"{base}/customer_segments_csv")
     segment_summary(written).write.mode("overwrite").parquet(f"{base}/segment_summary")

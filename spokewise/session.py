@@ -36,10 +36,12 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "spoke
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder; a fresh local one only when none is configured."""
+    """The cluster's shared checkpoint folder. Only a session on one machine gets a fresh local one when none is configured."""
     current = checkpoint_dir(spark)
     if current:
         return current
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("spark.checkpoint.dir is not set; on a cluster it must name a folder that all executors share")
     path = tempfile.mkdtemp(prefix="spokewise-ckpt-")
     spark.conf.set("spark.checkpoint.dir", path)
     spark.sparkContext.setCheckpointDir(path)

@@ -4,13 +4,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.plans import extracts, sales
-from spokewise.plans.segmentation import customer_segments, label_segments
-from spokewise.plans.customers import customer_ltv
+from spokewise.plans.segmentation import segmented_customers
 from spokewise.sources.csv import read_back_csv, write_csv
 from spokewise.tables import Tables
 
@@ -40,29 +38,18 @@ def _write_and_count(t: Tables, frames: dict[str, DataFrame], folder: str) -> Da
 
 def insight_tables(t: Tables, k: int = 4, seed: int = 42, n_init: int = 10, max_iter: int = 300) -> dict[str, DataFrame]:
     """The five insight tables by file name."""
-    ltv = customer_ltv(t)
-    segmented = customer_segments(ltv, k, seed, n_init, max_iter)
-    labels = label_segments(segmented)
     return {
         "insights_store_revenue": sales.completed_store_revenue(t),
         "insights_category_profit": sales.category_profitability(t).drop("gross_revenue"),
         "insights_staff_performance": sales.completed_staff_performance(t),
-        "insights_customer_ltv_segments": segmented.join(
-            labels.select("customer_id", "segment_label"), "customer_id"
-        ),
+        "insights_customer_ltv_segments": segmented_customers(t, k, seed, n_init, max_iter),
         "insights_top_products": sales.top_products_by_revenue(t),
     }
 
 
 def export_insights(t: Tables, folder: str, **kmeans) -> DataFrame:
     """Write the five insight tables as delimited files with headers; ``file_name, row_count``."""
-    frames = insight_tables(t, **kmeans)
-    segmented = frames["insights_customer_ltv_segments"].persist(StorageLevel.MEMORY_AND_DISK)
-    frames["insights_customer_ltv_segments"] = segmented
-    try:
-        return _write_and_count(t, frames, folder)
-    finally:
-        segmented.unpersist()
+    return _write_and_count(t, insight_tables(t, **kmeans), folder)
 
 
 def export_bi_extracts(t: Tables, folder: str) -> DataFrame:

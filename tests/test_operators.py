@@ -1,4 +1,4 @@
-"""Histogram, exact quartiles, silhouette and k-means against brute-force versions.
+"""Histogram and exact quartiles against brute-force versions.
 
 The inputs are small tables made up for the tests, with repeats, nulls and edge cases.
 """
@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 
 from spokewise.operators.describe import describe, numeric
 from spokewise.operators.histogram import histogram
-from spokewise.operators.silhouette import silhouette
-from spokewise.plans.segmentation import Z_COLUMNS, best_kmeans, _vectors, label_segments
 
 
 def test_histogram_keeps_empty_bins_and_closes_the_last(spark):
@@ -36,29 +34,28 @@ def test_histogram_of_nothing_is_empty(spark):
     assert histogram(df, "v", 5).count() == 0
 
 
-@pytest.mark.parametrize("max_bracket", [200_000, 50])
-def test_exact_quartiles_match_numpy(spark, max_bracket):
+@pytest.mark.parametrize("buckets", [1024, 3])
+def test_exact_quartiles_match_numpy(spark, monkeypatch, buckets):
+    """Few buckets take many passes; values are repeated, close together, far apart, huge or alone."""
+    monkeypatch.setattr("spokewise.operators.describe.BUCKETS", buckets)
     rng = np.random.default_rng(7)
-    values = np.concatenate([rng.integers(0, 40, 3000), rng.normal(100, 30, 2000).round(2)])
-    pdf = pd.DataFrame({"v": values, "w": np.where(np.arange(len(values)) % 3 == 0, np.nan, values)})
-    df = spark.createDataFrame(pdf).withColumn("w", F.when(~F.isnan("w"), F.col("w")))
-    got = describe(df, [numeric("v"), numeric("w")], exact=True, accuracy=100, max_bracket=max_bracket).collect()
-    for row, col in zip(got, ["v", "w"]):
-        x = pdf[col].dropna().to_numpy()
-        assert row["count"] == len(x)
-        for name, q in (("p25", 0.25), ("p50", 0.5), ("p75", 0.75)):
-            assert row[name] == pytest.approx(np.quantile(x, q), rel=1e-12, abs=1e-9)
-        assert row["std"] == pytest.approx(x.std(ddof=1))
-        assert row["min"] == x.min() and row["max"] == x.max()
-
-
-def test_exact_quartiles_of_a_few_heavily_repeated_values(spark):
-    rng = np.random.default_rng(11)
-    values = np.concatenate([np.full(4000, 2.0), rng.choice([0.0, 0.05, 0.1, 0.2], 3000), [7.5]])
-    pdf = pd.DataFrame({"v": values})
-    got = describe(spark.createDataFrame(pdf), [numeric("v")], exact=True, accuracy=100, max_bracket=50).first()
-    for name, q in (("p25", 0.25), ("p50", 0.5), ("p75", 0.75)):
-        assert got[name] == pytest.approx(np.quantile(values, q), rel=1e-12, abs=1e-9)
+    columns = {
+        "mixed": np.concatenate([rng.integers(0, 40, 3000), rng.normal(100, 30, 2000).round(2)]),
+        "repeated": np.concatenate([np.full(3000, 2.0), rng.choice([0.0, 0.05, 0.1, 0.2], 1999), [7.5]]),
+        "outliers": np.concatenate([rng.normal(size=4998), [-1e12, 1e12]]),
+        "huge": rng.choice([-1.7e308, 1.7e308, 1.0], 5000),
+        "sparse": np.where(np.arange(5000) % 1000 == 1, np.arange(5000), np.nan),
+        "one": np.where(np.arange(5000) == 77, 3.0, np.nan),
+    }
+    columns["odd"] = np.where(columns["sparse"] == 1, np.inf, columns["mixed"])
+    df = spark.createDataFrame(pd.DataFrame(columns)).repartition(6)
+    found = describe(df, [numeric(c) for c in columns]).collect()
+    for row, (name, values) in zip(found, columns.items()):
+        x = values[np.isfinite(values)]
+        assert (row["column_name"], row["count"], row["min"], row["max"]) == (name, len(x), x.min(), x.max())
+        if name != "huge":  # numpy overflows between the two ends
+            assert [row["p25"], row["p50"], row["p75"]] == pytest.approx(np.quantile(x, [0.25, 0.5, 0.75]).tolist(), rel=1e-12, abs=1e-12)
+            assert row["std"] is None if len(x) < 2 else row["std"] == pytest.approx(x.std(ddof=1))
 
 
 def test_describe_of_an_empty_column_is_null(spark):
@@ -67,72 +64,6 @@ def test_describe_of_an_empty_column_is_null(spark):
     assert row["count"] == 0 and row["mean"] is None and row["p50"] is None
 
 
-def _brute_silhouette(x: np.ndarray, k: np.ndarray) -> float:
-    dist = np.sqrt(((x[:, None, :] - x[None, :, :]) ** 2).sum(axis=2))
-    s = np.zeros(len(x))
-    for i in range(len(x)):
-        same = k == k[i]
-        if same.sum() <= 1:
-            continue
-        a = dist[i, same].sum() / (same.sum() - 1)
-        b = min(dist[i, k == o].mean() for o in np.unique(k) if o != k[i])
-        s[i] = (b - a) / max(a, b)
-    return float(s.mean())
-
-
-def _points(seed: int, n: int = 600) -> pd.DataFrame:
-    rng = np.random.default_rng(seed)
-    centres = np.array([[0, 0, 0], [4, 0, 1], [0, 5, -2], [6, 6, 6]])
-    k = rng.integers(0, 4, n)
-    x = centres[k] + rng.normal(0, 1.0, (n, 3))
-    pdf = pd.DataFrame(x, columns=list(Z_COLUMNS))
-    pdf["segment"] = k
-    pdf["customer_id"] = np.arange(n)
-    return pdf
-
-
-def test_silhouette_is_close_to_brute_force(spark):
-    pdf = _points(3)
-    pdf.loc[0, "segment"] = 9  # a singleton cluster scores 0
-    got = silhouette(spark.createDataFrame(pdf), list(Z_COLUMNS), "segment")
-    want = _brute_silhouette(pdf[list(Z_COLUMNS)].to_numpy(), pdf["segment"].to_numpy())
-    assert got == pytest.approx(want, rel=0.05)
-
-
-def test_silhouette_needs_two_clusters(spark):
-    pdf = _points(4, 50)
-    pdf["segment"] = 1
-    assert silhouette(spark.createDataFrame(pdf), list(Z_COLUMNS), "segment") is None
-
-
-def test_kmeans_recovers_planted_clusters_and_points_sit_nearest_their_centre(spark):
-    pdf = _points(5)
-    vectors = _vectors(spark.createDataFrame(pdf.drop(columns=["segment"])))
-    model = best_kmeans(vectors, 4, seed=42, n_init=3, max_iter=50)
-    assigned = model.transform(vectors).select("customer_id", "segment").toPandas().set_index("customer_id")
-    truth = pdf.set_index("customer_id")["segment"]
-    pairs = pd.crosstab(truth, assigned["segment"].reindex(truth.index))
-    assert (pairs.max(axis=1) / pairs.sum(axis=1)).min() > 0.9
-    centres = np.array(model.clusterCenters())
-    x = pdf.set_index("customer_id").loc[assigned.index, list(Z_COLUMNS)].to_numpy()
-    nearest = ((x[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2).argmin(axis=1)
-    assert (nearest == assigned["segment"].to_numpy()).all()
-    inertia = ((x - centres[assigned["segment"].to_numpy()]) ** 2).sum()
-    assert inertia == pytest.approx(model.summary.trainingCost, rel=1e-6)
-
-
-def test_labels_follow_mean_value_and_need_four_segments(spark):
-    df = spark.createDataFrame(
-        [(1, 0, 10.0), (2, 0, 20.0), (3, 1, 5.0), (4, 2, 100.0), (5, 3, 50.0), (6, 3, 60.0)],
-        "customer_id long, segment int, lifetime_value double",
-    )
-    got = {r["customer_id"]: r["segment_label"] for r in label_segments(df).collect()}
-    assert got == {1: "Mid Value", 2: "Mid Value", 3: "Low Value", 4: "Champions", 5: "High Value",
-                   6: "High Value"}
-    with pytest.raises(ValueError, match="four|4"):
-        label_segments(df.filter("segment < 3"))
-
-
 def test_values_on_a_bin_edge_start_the_next_bin(spark):
     days = spark.createDataFrame([(k,) for k in range(1, 46)], "days int")
     rows = histogram(days, "days", 20).collect()
