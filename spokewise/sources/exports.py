@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from spokewise.plans import extracts, sales
 from spokewise.plans.segmentation import segmented_customers
-from spokewise.sources.csv import read_back_csv, write_csv
+from spokewise.sources.csv import read_csv_text, write_csv
 from spokewise.tables import Tables
 
 INSIGHT_FILES = (
@@ -28,7 +28,7 @@ def _write_and_count(t: Tables, frames: dict[str, DataFrame], folder: str) -> Da
     for name, df in frames.items():
         write_csv(df, f"{base}/{name}")
     counts = [
-        read_back_csv(t.spark, f"{base}/{name}")
+        read_csv_text(t.spark, f"{base}/{name}")
         .agg(F.count(F.lit(1)).alias("row_count"))
         .select(F.lit(name).alias("file_name"), "row_count")
         for name in frames

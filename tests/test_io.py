@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import tempfile
 from decimal import Decimal
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from spokewise.operators.merge import merge_into, read_table, write_version
 from spokewise.sources.catalog import create_typed_tables, table_row_counts
-from spokewise.sources.csv import load_csv_tables, read_csv_table, write_csv
+from spokewise.sources.csv import load_csv_tables, read_csv_table, read_csv_text, write_csv
 from spokewise.sources.raw_load import raw_extract_load
 from spokewise.tables import read_tables
 
@@ -57,6 +58,47 @@ def test_csv_fails_loudly_on_a_fraction_in_a_whole_number_column(spark):
         read_csv_table(spark, path, "brands").collect()
 
 
+@pytest.mark.parametrize("split_bytes", ["134217728", "60", "17"])
+def test_quoted_line_breaks_survive_in_split_files(spark, split_bytes):
+    """Made-up notes with breaks, quotes and marks that look like records; small splits cut them anywhere."""
+    rng = random.Random(6)
+    parts = ["a", ",", '"', '""', "\n", "\r\n", "\n\n", "8,note\n", "id,note", " ", "é", "\\"]
+    rows = [(k, rng.choice([None, "", "plain", "".join(rng.choices(parts, k=rng.randrange(1, 12))), "\n" * 60])) for k in range(100)]
+    rows.append((100, "note"))
+    folder = _fresh("csv-split")
+    for part, newline in enumerate(["\n", "\r\n", "\n"]):
+        quoted = lambda note: "" if note is None else '"' + note.replace('"', '""') + '"' if note == "" or set(note) & set(',"\r\n') else note
+        lines = ["id,note", *(f"{k},{quoted(note)}" for k, note in rows[part::3])]
+        with open(f"{folder}/part-{part}.csv", "w", newline="") as fh:
+            fh.write(newline.join(lines) + newline * (part < 2))  # the last file has no break at its end
+    old = {key: spark.conf.get(key) for key in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    try:
+        for key, value in zip(old, (split_bytes, "0")):
+            spark.conf.set(key, value)
+        table = read_csv_text(spark, folder)
+        assert table.columns == ["id", "note"]
+        assert sorted((int(r.id), r.note) for r in table.collect()) == rows
+    finally:
+        for key, value in old.items():
+            spark.conf.set(key, value)
+
+
+def test_csv_files_that_cannot_be_read_whole_fail(spark):
+    for name, texts in {"open": ['id,note\n1,"never ends\n2,x\n'], "headers": ["id,note\n1,x\n", "note,id\nx,1\n"], "empty": [""]}.items():
+        folder = _fresh(f"csv-{name}")
+        for k, text in enumerate(texts):
+            with open(f"{folder}/{k}.csv", "w") as fh:
+                fh.write(text)
+        with pytest.raises(ValueError, match={"open": "never ends", "headers": "differ", "empty": "no header"}[name]):
+            read_csv_text(spark, folder)
+
+
+def test_csv_of_no_rows(spark):
+    folder = _fresh("csv-none")
+    write_csv(spark.createDataFrame([], "a string, b int"), folder + "/t")
+    assert read_csv_text(spark, folder + "/t").columns == ["a", "b"] and read_csv_text(spark, folder + "/t").count() == 0
+
+
 def test_merge_upserts_keeps_nulls_and_is_idempotent(spark):
     root = os.path.join(_fresh("merge"), "lines")
     schema = "order_id long, item_id long, quantity int"
@@ -114,17 +156,15 @@ def sales_with_dates(t):
 
 def test_exports_reconcile(spark, odd_dir):
     from spokewise.sources.exports import export_bi_extracts
-    from spokewise.sources.csv import read_back_csv
-
     t = read_tables(spark, odd_dir)
     folder = _fresh("bi")
     counts = {r["file_name"]: r["row_count"] for r in export_bi_extracts(t, folder).collect()}
     assert set(counts) == {"brand", "category", "monthly_trend", "product", "staff", "store", "delayed_shipments"}
     totals = set()
     for name in ("brand", "category", "product", "staff", "store"):
-        totals.add(read_back_csv(spark, f"{folder}/{name}").agg(F.sum(F.col("Net_Revenue").cast("decimal(38,4)"))).first()[0])
+        totals.add(read_csv_text(spark, f"{folder}/{name}").agg(F.sum(F.col("Net_Revenue").cast("decimal(38,4)"))).first()[0])
     assert len(totals) == 1
     # Months cover the sales with a known order date only; orders without one have no month.
-    monthly = read_back_csv(spark, f"{folder}/monthly_trend").agg(F.sum(F.col("Revenue").cast("decimal(38,4)"))).first()[0]
+    monthly = read_csv_text(spark, f"{folder}/monthly_trend").agg(F.sum(F.col("Revenue").cast("decimal(38,4)"))).first()[0]
     dated = sales_with_dates(t)
     assert monthly == dated
