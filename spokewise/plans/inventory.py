@@ -55,14 +55,13 @@ def stock_status_distribution(t: Tables) -> DataFrame:
 def low_stock(t: Tables, below: int = 5, n: int = 15) -> DataFrame:
     """The n lowest stock rows under ``below`` units, with the number of such rows before the cut.
 
-    Ties by store id, then product id. The total is a window over the qualifying rows; those are
-    bounded by stores x products.
+    Ties by store id, then product id. The total is an aggregate of its own, so qualifying rows are counted
+    and ranked where they are and never gathered.
     """
     low = stock_detail(t).filter(F.col("quantity").isNotNull() & (F.col("quantity") < below))
-    total = F.count(F.lit(1)).over(Window.partitionBy())
+    total = low.agg(F.count(F.lit(1))).scalar()
     return (
-        low.withColumn("low_stock_total", total)
-        .orderBy("quantity", "store_id", "product_id")
+        low.orderBy("quantity", "store_id", "product_id")
         .limit(n)
-        .select("store_name", "product_name", "category_name", "quantity", "low_stock_total")
+        .select("store_name", "product_name", "category_name", "quantity", total.alias("low_stock_total"))
     )

@@ -22,7 +22,7 @@ from spokewise.functions.measures import (
     status_label,
     stock_band,
 )
-from spokewise.plans.common import order_rollup, product_dim, staff_dim
+from spokewise.plans.common import customers_with, order_rollup, product_dim, staff_dim
 from spokewise.plans.reports import _monthly, _month_label, _rolled_up_totals, _staff_store_rollup, _stock_rows
 from spokewise.tables import Tables
 
@@ -39,10 +39,7 @@ VIEW_NAMES = (
 def vw_order_details(t: Tables) -> DataFrame:
     """One wide row per order line with order, shipment status, customer, store, staff, product,
     brand and category, and the line's net revenue rounded to cents."""
-    cust = t.dim(
-        "customers",
-        t.customers.select("customer_id", full_name().alias("customer_name"), F.col("state").alias("customer_state")),
-    )
+    cust = customers_with(t, full_name().alias("customer_name"), F.col("state").alias("customer_state"))
     stores = t.dim(
         "stores", t.clean("stores").select("store_id", "store_name", F.col("state").alias("store_state"))
     )

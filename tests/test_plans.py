@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from spokewise.plans import behaviour, extracts, reports, sales, shipping
+from spokewise.plans import behaviour, extracts, inventory, reports, sales, shipping, views
 from spokewise.tables import read_tables
 
 
@@ -101,6 +101,7 @@ def _shuffled_joins(df, key: str) -> list[list[str]]:
         (sales.completed_store_revenue, "customer_id"),
         (reports.shipment_exceptions, "customer_id"),
         (shipping.bi_delayed_shipments, "customer_id"),
+        (views.vw_order_details, "customer_id"),
         (sales.category_profitability, "order_id"),
     ],
 )
@@ -116,3 +117,9 @@ def test_joins_on_hot_keys_can_be_split(spark, small_dir, build, key):
         for k, v in before.items():
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
     assert joins and all(side == "Exchange" for join in joins for side in join)
+
+
+def test_low_stock_gathers_no_detail_rows(spark, small_dir):
+    # Single-partition exchanges carry partial counts only; the lowest rows are picked in every task first.
+    plan = _plan(inventory.low_stock(read_tables(spark, small_dir)))
+    assert "Window" not in plan and "TakeOrderedAndProject" in plan
