@@ -428,3 +428,22 @@ def customer_segmentation_job(spark: SparkSession, path: str) -> DataFrame:
     from spokewise.plans import jobs
 
     return jobs.customer_segmentation_job(read_tables(spark, path), _fresh_state_dir(spark, "segmentation"))
+
+
+def basket_rules_job(spark: SparkSession, path: str) -> DataFrame:
+    from spokewise.plans import baskets
+
+    return baskets.basket_rules_job(read_tables(spark, path))
+
+
+def replenishment_job(spark: SparkSession, path: str) -> DataFrame:
+    """Low stock rows with their transfers and purchases; the transfer list goes to a fresh folder."""
+    from spokewise.plans import replenishment
+
+    return replenishment.replenishment_job(read_tables(spark, path), _fresh_state_dir(spark, "replenishment"))
+
+
+def fulfilment_backlog(spark: SparkSession, path: str) -> DataFrame:
+    from spokewise.plans import shipping
+
+    return shipping.fulfilment_backlog(read_tables(spark, path))

@@ -147,6 +147,7 @@ WIDTHS: dict[str, dict[str, int]] = {
 # Order status codes and their labels.
 STATUS_LABELS: dict[int, str] = {1: "Pending", 2: "Processing", 3: "Rejected", 4: "Completed"}
 COMPLETED = 4
+REJECTED = 3
 
 
 def ddl(table: str) -> str:
