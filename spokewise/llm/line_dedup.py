@@ -3,12 +3,11 @@
 A run is two lines or more that stand one after the other. A rolling hash over two lines finds it at
 every line of every text, wherever it stands and whatever surrounds it: each pair of lines stays
 where it first comes in its document of the smallest id, and the lines of all its other places are
-removed. As a pair's first place can overlap a later place of another pair, a kept run can lose
-lines at its ends, but every line stays somewhere.
+removed. A line that also belongs to a pair kept at that very place stays. So whatever is removed still stands whole, line
+after line, in the document that ``kept_in`` names.
 
 Texts of a single line stay, as do pairs of white space, null texts and documents without an id. Rows
-with one id count as one document and are treated alike: each keeps a pair that only they hold,
-once. A document whose every line stands elsewhere is left empty.
+with one id count as one document: a pair that only they hold stays once. A document whose every line stands elsewhere is left empty.
 
 Pairs are counted by their hashes, combined before the shuffle. The bytes of those that occur several
 times are compared too; should two texts ever share a hash, neither is removed. So a passage found in
@@ -38,7 +37,8 @@ def line_pairs(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> D
 def repeated_runs(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The lines to remove: doc_id, version, first_line, n_lines and kept_in, the first document that has them. No two runs overlap."""
     pairs = line_pairs(docs, doc_id, text)
-    repeated = pairs.groupBy("hash").agg(F.count("*").alias("n"), F.min("doc_id").alias("kept_in")).where("n > 1").drop("n")
+    place = F.struct("doc_id", "version", "line")
+    repeated = pairs.groupBy("hash").agg(F.count("*").alias("n"), F.min(place).alias("kept")).where("n > 1").drop("n")
     found = pairs.join(repeated, "hash").distinct().checkpoint()
     # The texts of all places of a hash must be one.
     places = found.groupBy("doc_id", "version").agg(F.collect_list(F.struct("line", "hash")).alias("_places"))
@@ -48,16 +48,20 @@ def repeated_runs(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -
     unlike = contents.groupBy("hash").agg(F.count("*").alias("texts")).where("texts > 1")
     # Few hashes collide however many texts there are, so their broadcast stays small and spares a busy hash one task.
     sure = found.join(F.broadcast(unlike), "hash", "left_anti")
-    first = sure.where("doc_id = kept_in").groupBy("hash", "version").agg(F.min("line").alias("kept_line"))
-    own = sure.where("doc_id = kept_in").join(first, ["hash", "version"]).where("line > kept_line").drop("kept_line")
-    gone = sure.where("doc_id <> kept_in").unionByName(own)
-    # Pairs that overlap and are kept in one document make one run; of two runs that overlap, the first has the common line.
+    # A pair shares each of its lines with a neighbour. It leaves the first to the pair before it, and both to kept pairs.
     rows = Window.partitionBy("doc_id", "version").orderBy("line")
-    overlaps = F.coalesce(F.lag("line").over(rows) == F.col("line") - 1, F.lit(False))
-    joined = gone.withColumns({"overlaps": overlaps, "same": F.coalesce(F.lag("kept_in").over(rows) == F.col("kept_in"), F.lit(False))})
-    runs = joined.withColumn("run", F.sum(F.when(F.col("overlaps") & F.col("same"), 0).otherwise(1)).over(rows))
-    spans = runs.groupBy("doc_id", "version", "run", "kept_in").agg(F.min(F.col("line") + F.col("overlaps").cast("int")).alias("first_line"), F.max("line").alias("last"))
-    return spans.select("doc_id", "version", "first_line", (F.col("last") + 2 - F.col("first_line")).alias("n_lines"), "kept_in")
+    marked = sure.select("doc_id", "version", "line", "kept", (place == F.col("kept")).alias("stays"))
+    before = F.lag(F.struct("line", "kept", "stays")).over(rows)
+    after = F.lead(F.struct("line", "stays")).over(rows)
+    marked = marked.withColumns({"before": F.when(before["line"] == F.col("line") - 1, before), "after": F.when(after["line"] == F.col("line") + 1, after)})
+    gone = marked.where(~F.col("stays"))
+    # Removed pairs make one run if they also stand one after the other where they are kept.
+    kept = lambda of, line: F.struct(of["doc_id"], of["version"], line)
+    joined = ~F.col("before.stays") & (kept(F.col("before.kept"), F.col("before.kept.line") + 1) == kept(F.col("kept"), F.col("kept.line")))
+    runs = gone.withColumn("run", F.sum(F.when(joined, 0).otherwise(1)).over(rows))
+    first, last = F.col("line") + F.col("before").isNotNull().cast("int"), F.col("line") + 1 - F.coalesce("after.stays", F.lit(False)).cast("int")
+    spans = runs.groupBy("doc_id", "version", "run", F.col("kept.doc_id").alias("kept_in")).agg(F.min(first).alias("first_line"), F.max(last).alias("last"))
+    return spans.select("doc_id", "version", "first_line", (F.col("last") + 1 - F.col("first_line")).alias("n_lines"), "kept_in").where("n_lines > 0")
 
 
 def remove_repeated(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", to: str = "removed") -> DataFrame:
@@ -73,8 +77,10 @@ def remove_repeated(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     # What stays: the lines between one removed run and the next.
     after = F.transform("_gone", lambda g: g["first_line"] + g["n_lines"])
     before = F.concat(F.transform("_gone", lambda g: g["first_line"]), F.array(F.size(lines) + 1))
-    kept = F.zip_with(F.concat(F.array(F.lit(1)), after), before, lambda a, b: F.slice(lines, a, b - a))
-    shorter = F.when(F.col("_gone").isNull(), F.col("_row")[text]).otherwise(F.array_join(F.flatten(kept), "\n"))
+    starts = F.concat(F.array(F.lit(1)), after)
+    kept = lambda own: F.flatten(F.zip_with(starts, before, lambda a, b: F.slice(own, a, b - a)))
+    # As the element of an array, a text is split once and not again for every piece.
+    shorter = F.when(F.col("_gone").isNull(), F.col("_row")[text]).otherwise(F.array_join(F.transform(F.array(lines), kept)[0], "\n"))
     return rows.select(*(shorter.alias(c) if c == text else F.col("_row")[c].alias(c) for c in names), F.col("_gone").alias(to))
 
 

@@ -1,6 +1,7 @@
 """Repeated lines: runs at any place, copies, and a plain version of the whole removal."""
 
 import random
+from collections import Counter
 
 from spokewise.llm import line_dedup
 
@@ -25,18 +26,31 @@ def test_removal_equals_a_plain_version(spark):
     pool = [["α", "beta", "c"], ["d", "e"], ["f", "g", "h", "i"]] + [[f"{k}", f"{k}x", f"{k}y"] for k in range(8)]
     texts = ["\n".join(line for _ in range(rng.randrange(6)) for line in rng.choice(pool)) for _ in range(120)] + [" \n ", " \n ", "one\ntwo"] * 2
     first, want = {}, []
+    pairs = Counter(pair for text in texts for pair in zip(text.split("\n"), text.split("\n")[1:]))
     for k, text in enumerate(texts):
-        lines, gone = text.split("\n"), set()
+        lines, gone, kept = text.split("\n"), set(), set()
         for at, pair in enumerate(zip(lines, lines[1:])):
-            if "".join(pair).strip() and first.setdefault(pair, (k, at)) != (k, at):
-                gone |= {at, at + 1}
-        want.append("\n".join(line for at, line in enumerate(lines) if at not in gone))
+            if "".join(pair).strip():
+                (kept if first.setdefault(pair, (k, at)) == (k, at) and pairs[pair] > 1 else gone if pairs[pair] > 1 else set()).update({at, at + 1})
+        want.append("\n".join(line for at, line in enumerate(lines) if at not in gone - kept))
     found = shortened(spark, texts)
     assert [r.text for r in found] == want
     assert {line for t in texts for line in t.split("\n")} == {line for t in want for line in t.split("\n")}
     assert all(sum(x.n_lines for x in r.removed or []) == len(t.split("\n")) - len(r.text.split("\n")) * (r.text != "") for r, t in zip(found, texts) if t)
 
 
+def test_removed_runs_stand_whole_in_the_document_named(spark):
+    rng = random.Random(3)
+    texts = ["a\nb", "a\nb\nc", "b\nc", "x\nx\nx\nx", "c\nx\nx"] + ["\n".join(rng.choices("pqrst", k=rng.randrange(1, 9))) for _ in range(60)]
+    found = shortened(spark, texts)
+    assert [r.text for r in found[:5]] == ["a\nb", "b\nc", "", "x\nx", "c"]
+    for row, text in zip(found, texts):
+        for first_line, n_lines, kept_in in row.removed or []:
+            run = text.split("\n")[first_line - 1 : first_line - 1 + n_lines]
+            kept = found[kept_in].text.split("\n")
+            assert any(kept[k : k + n_lines] == run for k in range(len(kept))), (row, kept)
+
+
 def test_texts_of_one_id_keep_their_own_lines(spark):
     rows = [(1, "a\nb\nc"), (2, "a\nb\nd"), (2, "e\nf\ng")]
     found = line_dedup.remove_repeated(spark.createDataFrame(rows, "doc_id long, text string")).collect()
