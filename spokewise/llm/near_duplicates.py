@@ -24,6 +24,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -162,18 +163,18 @@ def classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: i
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [(len(s), set_id(s) if len(s) else None) for _, s in sets_of(batch.column(1), size)]
-            columns = [batch.column(0), pa.array([n for n, _ in found], pa.int64()), pa.array([k for _, k in found], pa.int64())]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set"])
+            columns = [batch.column(0), pa.array([n for n, _ in found], pa.int64()), pa.array([k for _, k in found], pa.int64()), pc.utf8_length(batch.column(1)).cast("int64")]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set", "chars"])
 
-    rows = docs.withColumn("doc_id", F.col("doc_id").cast("long")).mapInArrow(measure, "doc_id long, n_shingles long, set long").checkpoint()
+    rows = docs.withColumn("doc_id", F.col("doc_id").cast("long")).mapInArrow(measure, "doc_id long, n_shingles long, set long, chars long").checkpoint()
     clusters = components(stars(_signature_rows(docs.where("doc_id is not null"), size, percent), "signature", "set"))
-    sets = rows.where("doc_id is not null and set is not null").groupBy("set").agg(F.min("doc_id").alias("doc_id"))
-    members = sets.join(clusters.withColumnRenamed("node", "set"), "set").select("doc_id", "component")
-    texts = docs.join(members, "doc_id").checkpoint()
+    sets = rows.where("doc_id is not null and set is not null").groupBy("set").agg(F.min("doc_id").alias("doc_id"), F.max("chars").alias("chars"))
+    members = sets.join(clusters.withColumnRenamed("node", "set"), "set").select("doc_id", "component", "chars").checkpoint()
     release(docs.sparkSession)
-    # A cluster's texts go into blocks by a hash; each block is compared with itself and every other.
-    volume = texts.groupBy("component").agg(F.ceil(F.sum(F.length("text")) / (COMPARED / 2)).cast("int").alias("blocks"))
-    blocked = texts.join(volume, "component").withColumn("own", F.pmod(F.xxhash64("text"), F.col("blocks")).cast("int"))
+    # A cluster's texts go into blocks by a hash; each block is compared with itself and every other, each pair of blocks in a task of its own.
+    volume = members.groupBy("component").agg(F.ceil(F.sum("chars") / (COMPARED / 2)).cast("int").alias("blocks"))
+    texts = docs.join(members.join(volume, "component").select("doc_id", "component", "blocks"), "doc_id")
+    blocked = texts.withColumn("own", F.pmod(F.xxhash64("text"), F.col("blocks")).cast("int"))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     compared = blocked.withColumn("other", other).select("component", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "text")
 
