@@ -24,11 +24,12 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from spokewise.llm.worker import kept
+
 PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # Words with the white space before them. A piece never goes on after such a chunk's end, so chunks
 # are cut first and only new ones are searched for pieces, which costs far more.
@@ -283,18 +284,6 @@ def _slices(column: pa.Array, most: int = 1 << 20) -> Iterator[pa.Array]:
         yield column.slice(k, rows)
 
 
-_encoders: dict[int, Encoder] = {}
-
-
-def _encoder(shared: Broadcast) -> Encoder:
-    """This Python worker's encoder: later tasks of the job find the words of earlier ones encoded."""
-    key = id(shared.value)
-    if key not in _encoders:
-        _encoders.clear()
-        _encoders[key] = Encoder(shared.value)
-    return _encoders[key]
-
-
 def encode(df: DataFrame, vocabulary: Vocabulary, text: str = "text", to: str = "token_ids") -> DataFrame:
     """The table with a column of token ids; no shuffle, and only one pass over the texts.
 
@@ -305,7 +294,8 @@ def encode(df: DataFrame, vocabulary: Vocabulary, text: str = "text", to: str =
     rest = [k for k, n in enumerate(names) if n != to]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(shared)
+        # Later tasks of the job find the words of earlier ones encoded.
+        encoder = kept(shared.value, Encoder)
         for batch in batches:
             ids, counts = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
             for part in _slices(batch.column(names.index(text))):

@@ -20,12 +20,12 @@ from collections.abc import Iterator
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spokewise.llm.text import Block, blocks
+from spokewise.llm.worker import kept
 
 WINDOW = 10
 BLOCK_CHARS = 200_000
@@ -112,18 +112,6 @@ def _search(block: Block, windows: ahocorasick.Automaton, before: list[dict | No
         yield out
 
 
-_automata: dict[int, ahocorasick.Automaton] = {}
-
-
-def _automaton(shared: Broadcast, window: int) -> ahocorasick.Automaton:
-    """Built once in each Python worker."""
-    key = id(shared.value)
-    if key not in _automata:
-        _automata.clear()
-        _automata[key] = automaton(shared.value, window)
-    return _automata[key]
-
-
 def _item_blocks(items: DataFrame, item_id: str, text: str) -> Iterator[list[tuple[str, str]]]:
     rows = items.select(F.coalesce(F.col(item_id).cast("string"), F.lit("")), F.col(text)).where(F.col(text) != "")
     held, size = [], 0
@@ -154,7 +142,7 @@ def _with_hits(docs: DataFrame, items: list[tuple[str, str]], text: str, to: str
     kind = pa.struct({"n_words": pa.int64(), "n_hit": pa.int64(), "items": pa.list_(pa.string()), "spans": pa.list_(pa.struct({k: pa.int32() for k in ("first_word", "end_word", "start", "end")}))})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        windows = _automaton(shared, window)
+        windows = kept(shared.value, lambda items: automaton(items, window))
         for batch in batches:
             found = []
             for block in blocks(batch.column(names.index(text)), separators=_SEPARATORS):
