@@ -1,18 +1,25 @@
-"""Passages that documents share: content-defined anchors, word-by-word extension, similarity of the whole stretch.
-
-Copied passages seldom keep to line breaks, so places to compare are chosen by content: a run of
-``RUN`` words is an anchor if it hashes lowest among ``SPACING`` successive ones. Texts that agree in
-25 words have an anchor in common there. So do near copies of more than 50 words: with a Jaccard
-similarity of 0.8 over five-word runs, so few words differ that 25 others agree in a row. (Words are
-runs between white space, with A to Z lower-cased.)
-
-Each anchor is compared with its first place in the document of smallest id that has it, and extended
-word by word to both sides as far as both texts agree. Stretches that agree with one document are
-joined across differing words while the whole has a similarity of ``PERCENT`` per cent or more. A
-passage of ``WORDS`` words or more is removed from the later document and stays in the earlier one.
+"""Passages that documents share: paragraph MinHash bands, comparison of the whole stretch, one kept place per cluster.
+
+Copied passages seldom keep to line breaks, so paragraphs are chosen by content: a run of ``RUN`` words is
+an anchor if it hashes lowest among ``SPACING`` successive ones, and a paragraph is the ``PARAGRAPH`` words
+around an anchor, ``LEAD`` of them before it. Texts that agree in 25 words have an anchor in common there. So do near copies of more than 50
+words: with a Jaccard similarity of 0.8 over five-word runs, so few words differ that 25 others agree in a
+row. (Words are runs between white space, with A to Z lower-cased.)
+
+A paragraph whose anchor stands in several documents gets a MinHash signature of its five-word runs. Under its
+anchor it goes by several keys: the anchor alone, each band of ``ROWS`` minima, and all its runs together. Every
+paragraph is compared with the first one of each of its keys, that of the smallest document. The anchor alone is enough
+unless an earlier document quotes a few words of the passage. Such a quote differs in most of the paragraph, so it
+takes the first place under some bands at most, and never under the key of all runs of a longer copy.
+
+Both texts are followed word by word to both sides as far as they agree. Stretches that agree with one document
+are joined across differing words while the whole has a similarity of ``PERCENT`` per cent or more, and count
+from ``WORDS`` words on. Matching places form clusters, the components of their links. The place in the smallest document
+stays and the others are removed, except for words that another cluster keeps there. So each removed
+passage, or a near copy of it, still stands whole in the document that ``kept_in`` names.
 
 Shorter texts, null texts and documents without an id have no passages, and what only one document
-repeats stays. Rows with the same id count as one document.
+repeats stays. Ids are whole numbers; rows with the same id count as one document.
 """
 
 from __future__ import annotations
@@ -24,16 +31,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spokewise.llm.components import release
-from spokewise.llm.text import blocks, shingles
+from spokewise.llm.components import components, release
+from spokewise.llm.text import blocks, mix, shingles
 
 WORDS = 32
 RUN = 12
 SPACING = 14
+PARAGRAPH, LEAD = 36, 12
+BANDS, ROWS = 4, 2
 SHINGLE = 5
 PERCENT = 80
-# Words before and from an anchor that are compared: agreement that goes on has its next anchor within them.
-BEFORE, FROM = 14, 40
+_HASHES = np.random.default_rng(7).integers(0, 1 << 63, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+# Words before and from an anchor that are compared. The first paragraph that lies whole in a passage has its anchor
+# at most LEAD + SPACING words after the start, and the last one PARAGRAPH - LEAD + SPACING before the end.
+BEFORE, FROM = LEAD + SPACING, PARAGRAPH - LEAD + SPACING + 2
 
 
 def anchors(runs: np.ndarray) -> np.ndarray:
@@ -71,15 +82,51 @@ def _listed(column: pa.Array, block) -> tuple[np.ndarray, pa.Array]:
     return np.repeat(np.arange(len(block)), part.value_lengths().to_numpy(zero_copy_only=False)), part.flatten()
 
 
-def _ends(held: DataFrame) -> DataFrame:
-    """Later places of anchors with the first ones, without those between others that agree with the same document.
+def paragraph_keys(runs: np.ndarray, anchor: np.ndarray) -> np.ndarray:
+    """The keys of paragraphs, (paragraphs, 2 + bands), from the hashes of their five-word runs and of their anchors."""
+    lowest = np.stack([(runs * h).min(axis=1) for h in _HASHES], axis=1).reshape(len(runs), BANDS, ROWS)
+    bands = mix(lowest * np.arange(1, 2 * ROWS, 2, dtype=np.uint64)).sum(axis=2)
+    keys = np.hstack([np.zeros((len(runs), 1), np.uint64), mix(runs).sum(axis=1, keepdims=True), bands])
+    return mix(mix(keys + np.arange(keys.shape[1], dtype=np.uint64)) ^ anchor.astype(np.uint64)[:, None])
+
+
+def _keys(docs: DataFrame, held: DataFrame) -> DataFrame:
+    """(doc_id, version, place, key) of the paragraphs at the given anchors."""
+    lists = held.groupBy("doc_id", "version").agg(F.collect_list(F.struct("place", "anchor")).alias("places"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in blocks(batch.column(2)):
+                rows, entries = _listed(batch.column(3), block)
+                runs, first = shingles(block.word_hashes(), block.bounds, SHINGLE)
+                for k in range(0, len(rows), 50_000):
+                    part, (place, anchor) = rows[k : k + 50_000], entries.slice(k, 50_000).flatten()
+                    at = (first[part] + place.to_numpy())[:, None] + np.arange(-LEAD, PARAGRAPH - LEAD - SHINGLE + 1)
+                    # A paragraph that its text cuts short repeats its outer run, which changes no minimum.
+                    at = np.clip(at, first[part][:, None], first[part + 1][:, None] - 1)
+                    keys = paragraph_keys(runs[at], anchor.to_numpy())
+                    row = pa.array(np.repeat(np.arange(len(part)), keys.shape[1]))
+                    own = [batch.column(c).take(pa.array(part + block.first)).take(row) for c in (0, 1)]
+                    yield pa.RecordBatch.from_arrays([*own, place.take(row), pa.array(keys.ravel().view(np.int64))], ["doc_id", "version", "place", "key"])
+
+    texts = docs.join(lists, ["doc_id", "version"]).dropDuplicates(["doc_id", "version"]).select("doc_id", "version", "text", "places")
+    return texts.mapInArrow(run, "doc_id long, version int, place int, key long")
+
+
+def _candidates(keys: DataFrame) -> DataFrame:
+    """Each paragraph with the first one of each of its keys, if that stands in an earlier document."""
+    place = F.struct("doc_id", "version", "place")
+    first = keys.groupBy("key").agg(F.min(place).alias("kept"), F.max("doc_id").alias("high")).where("kept.doc_id < high").drop("high")
+    later = keys.join(first, "key").where("doc_id > kept.doc_id")
+    return later.select("doc_id", "version", "place", F.col("kept.doc_id").alias("kept_in"), F.col("kept.version").alias("kept_version"), F.col("kept.place").alias("kept_place")).distinct()
+
+
+def _ends(later: DataFrame) -> DataFrame:
+    """Candidates without those between others that agree with the same document.
 
     Runs of words that touch agree throughout, so only where they begin and end is anything left to
     compare. ``n_sure`` words from a beginning agree.
     """
-    kept = held.where("doc_id = low").groupBy("anchor").agg(F.min(F.struct("version", "place")).alias("k"))
-    kept = kept.select("anchor", F.col("k.version").alias("kept_version"), F.col("k.place").alias("kept_place"))
-    later = held.where("doc_id > low").distinct().join(kept, "anchor").withColumnRenamed("low", "kept_in")
     row = ["doc_id", "version", "kept_in", "kept_version", F.col("kept_place") - F.col("place")]
     order = Window.partitionBy(*row).orderBy("place")
     begins = F.coalesce(F.col("place") - F.lag("place").over(order) > RUN, F.lit(True))
@@ -90,9 +137,9 @@ def _ends(held: DataFrame) -> DataFrame:
 
 
 def _surroundings(docs: DataFrame, ends: DataFrame) -> DataFrame:
-    """Each anchor's first place with the words around it."""
-    kept = ends.select("anchor", F.col("kept_in").alias("doc_id"), F.col("kept_version").alias("version"), F.col("kept_place").alias("place")).distinct()
-    lists = kept.groupBy("doc_id", "version").agg(F.collect_list(F.struct("anchor", "place")).alias("places"))
+    """(kept_in, kept_version, kept_place, words): the earlier places with the words around them."""
+    kept = ends.select(F.col("kept_in").alias("doc_id"), F.col("kept_version").alias("version"), "kept_place").distinct()
+    lists = kept.groupBy("doc_id", "version").agg(F.collect_list("kept_place").alias("places"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -100,12 +147,12 @@ def _surroundings(docs: DataFrame, ends: DataFrame) -> DataFrame:
                 rows, entries = _listed(batch.column(3), block)
                 words = block.word_hashes().astype(np.uint32)
                 for k in range(0, len(rows) if len(words) else 0, 50_000):
-                    part, some = rows[k : k + 50_000], entries.slice(k, 50_000)
-                    anchor, place = some.flatten()
+                    part, place = rows[k : k + 50_000], entries.slice(k, 50_000)
                     found = around(words, block.bounds[part], block.bounds[part + 1], place.to_numpy(), 0)
-                    yield pa.RecordBatch.from_arrays([anchor, pa.array([f.tobytes() for f in found], pa.binary())], ["anchor", "words"])
+                    own = [batch.column(c).take(pa.array(part + block.first)) for c in (0, 1)]
+                    yield pa.RecordBatch.from_arrays([*own, place, pa.array([f.tobytes() for f in found], pa.binary())], ["kept_in", "kept_version", "kept_place", "words"])
 
-    return docs.join(lists, ["doc_id", "version"]).dropDuplicates(["doc_id", "version"]).select("doc_id", "version", "text", "places").mapInArrow(run, "anchor long, words binary")
+    return docs.join(lists, ["doc_id", "version"]).dropDuplicates(["doc_id", "version"]).select("doc_id", "version", "text", "places").mapInArrow(run, "kept_in long, kept_version int, kept_place int, words binary")
 
 
 def similar(a: list[int], b: list[int]) -> list[int] | None:
@@ -165,31 +212,63 @@ def _matches(docs: DataFrame, later: DataFrame) -> DataFrame:
     return docs.join(lists, ["doc_id", "version"]).select("doc_id", "version", "text", "places").mapInArrow(run, ", ".join(f"{n} long" for n in names))
 
 
+def _longest(matches: DataFrame) -> DataFrame:
+    """Matches without those that are a small part of another match of their document."""
+    order = Window.partitionBy("doc_id").orderBy("first_word").rangeBetween(Window.unboundedPreceding, SHINGLE)
+    end = F.col("first_word") + F.col("n_words")
+    widest = F.max(F.struct(end.alias("end"), "n_words")).over(order)
+    part = (widest["end"] >= end - SHINGLE) & (100 * F.col("n_words") < PERCENT * widest["n_words"])
+    return matches.withColumn("part", part).where("not part").drop("part")
+
+
+def _spots(matches: DataFrame) -> DataFrame:
+    """(doc_id, first_word, n_words, spot) of all matching places; those of a document that are nearly the same share a spot."""
+    earlier = matches.select(F.col("kept_in").alias("doc_id"), F.col("kept_first").alias("first_word"), F.col("kept_words").alias("n_words"))
+    places = matches.select("doc_id", "first_word", "n_words").unionByName(earlier).distinct()
+    order = Window.partitionBy("doc_id").orderBy("first_word", "n_words")
+    before, own = F.lag(F.struct("first_word", "n_words")).over(order), F.col("first_word") + F.col("n_words")
+    both = F.least(own, before["first_word"] + before["n_words"]) - F.col("first_word")
+    same = 100 * both >= PERCENT * F.greatest("n_words", before["n_words"])
+    number = F.sum(F.when(same, 0).otherwise(1)).over(order)
+    return places.withColumn("spot", F.xxhash64("doc_id", number))
+
+
+def _clustered(matches: DataFrame) -> DataFrame:
+    """(doc_id, first_word, end, passage_id, kept_in, stays) of every spot; one spot of each cluster stays."""
+    spots = _spots(matches).checkpoint()
+    later = matches.join(spots.withColumnRenamed("spot", "a"), ["doc_id", "first_word", "n_words"])
+    links = later.join(spots.select(F.col("doc_id").alias("kept_in"), F.col("first_word").alias("kept_first"), F.col("n_words").alias("kept_words"), F.col("spot").alias("b")), ["kept_in", "kept_first", "kept_words"])
+    clusters = components(links.select("a", "b"))
+    whole = spots.groupBy("spot", "doc_id").agg(F.min("first_word").alias("first_word"), F.max(F.col("first_word") + F.col("n_words")).alias("end"))
+    named = whole.join(clusters.withColumnRenamed("node", "spot"), "spot").checkpoint()
+    kept = named.groupBy("component").agg(F.min(F.struct("doc_id", "first_word", "spot")).alias("kept"))
+    return named.join(kept, "component").select("doc_id", "first_word", "end", F.col("component").alias("passage_id"), F.col("kept.doc_id").alias("kept_in"), (F.col("spot") == F.col("kept.spot")).alias("stays"))
+
+
 def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Every place of a passage that documents share: doc_id, first_word, n_words, passage_id, kept_in, removed."""
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.hash(text).alias("version"), F.col(text).alias("text")).where("doc_id is not null and text is not null")
     places = _places(docs).checkpoint()
-    shared = places.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").drop("high")
-    held = places.join(shared, "anchor").checkpoint()
+    shared = places.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("anchor")
+    keys = _keys(docs, places.join(shared, "anchor")).checkpoint()
     del places, shared  # and with them their files
     release(docs.sparkSession)
-    ends = _ends(held).checkpoint()
-    del held
+    ends = _ends(_candidates(keys)).checkpoint()
+    del keys
     release(docs.sparkSession)
     words = _surroundings(docs, ends).checkpoint()
     release(docs.sparkSession)
-    found = _matches(docs, ends.join(words, "anchor")).distinct().checkpoint()
+    found = _longest(_matches(docs, ends.join(words, ["kept_in", "kept_version", "kept_place"])).distinct()).checkpoint()
     del ends, words
     release(docs.sparkSession)
-    # Places in the earlier document that overlap are one passage.
-    place = ["kept_in", "kept_first", "kept_words"]
-    before = Window.partitionBy("kept_in").orderBy("kept_first", "kept_words")
-    end = F.max(F.col("kept_first") + F.col("kept_words")).over(before.rowsBetween(Window.unboundedPreceding, -1))
-    starts = found.select(place).distinct().withColumn("start", F.when(F.coalesce(end <= F.col("kept_first"), F.lit(True)), F.col("kept_first")))
-    passages = starts.withColumn("start", F.max("start").over(before)).withColumn("passage_id", F.xxhash64("kept_in", "start"))
-    copies = found.join(passages, place).select("doc_id", "first_word", "n_words", "passage_id", "kept_in", F.lit(True).alias("removed"))
-    whole = passages.groupBy("kept_in", "start", "passage_id").agg(F.max(F.col("kept_first") + F.col("kept_words")).alias("end"))
-    return copies.unionByName(whole.select(F.col("kept_in").alias("doc_id"), F.col("start").alias("first_word"), (F.col("end") - F.col("start")).alias("n_words"), "passage_id", "kept_in", F.lit(False).alias("removed")))
+    # What another cluster keeps in a document isn't removed there. A remainder shorter than a passage stays too.
+    order = Window.partitionBy("doc_id").orderBy("first_word", F.desc("end"))
+    before, after = order.rowsBetween(Window.unboundedPreceding, -1), order.rowsBetween(1, Window.unboundedFollowing)
+    start = F.greatest("first_word", F.max(F.when(F.col("stays"), F.col("end"))).over(before))
+    end = F.least("end", F.min(F.when(F.col("stays"), F.col("first_word"))).over(after))
+    cut = _clustered(found).withColumns({"start": start, "stop": end}).withColumn("removed", ~F.col("stays") & (F.col("stop") - F.col("start") >= WORDS))
+    first, last = F.when(F.col("removed"), F.col("start")).otherwise(F.col("first_word")), F.when(F.col("removed"), F.col("stop")).otherwise(F.col("end"))
+    return cut.select("doc_id", first.alias("first_word"), (last - first).alias("n_words"), "passage_id", "kept_in", "removed")
 
 
 def shared_passages(spark: SparkSession, folder: str) -> DataFrame:

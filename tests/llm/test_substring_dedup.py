@@ -66,5 +66,45 @@ def test_exact_copies_are_found_whole(spark):
     assert len(found) == len(want) and {r.doc_id: (r.first_word, r.n_words) for r in found} == want
 
 
+def test_earlier_quotes_do_not_hide_copies(spark):
+    """Copies of a quoted passage are all found; of those with a changed word, four fifths at least."""
+    rng = random.Random(8)
+    for quotes in ([(0, 20), (20, 40), (40, 60)], [(0, 30), (10, 40), (20, 50), (30, 60)], [(0, 45)]):
+        for changed in (False, True):
+            rows, want = [], {}
+            for k in range(40):
+                passage = words(rng, 60)
+                rows += [(k * 10 + j, " ".join(words(rng, 40) + passage[a:b] + words(rng, 40))) for j, (a, b) in enumerate(quotes)]
+                copy = [f"x{k}" if changed and at == 33 else w for at, w in enumerate(passage)]
+                before = rng.randrange(60)
+                rows += [(1000 + k, " ".join(words(rng, 40) + passage + words(rng, 40))), (2000 + k, " ".join(words(rng, before) + copy + words(rng, 40)))]
+                want |= {1000 + k: (40, 60, 1000 + k, False), 2000 + k: (before, 60, 1000 + k, True)}
+            found = {(r.doc_id, r.first_word, r.n_words, r.kept_in, r.removed) for r in substring_dedup.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+            cut = {doc for doc, *_, removed in found if removed}
+            assert sum(2000 + k not in cut for k in range(40)) <= (8 if changed else 0), (quotes, changed)
+            if not changed and quotes != [(0, 45)]:
+                assert all((doc, *place) in found for doc, place in want.items()), quotes
+
+
+def test_removed_passages_stand_whole_where_they_are_kept(spark):
+    rng = random.Random(9)
+    parts = [words(rng, 45) for _ in range(12)]
+    texts = []
+    for _ in range(120):
+        at = rng.randrange(11)
+        texts.append(words(rng, rng.randrange(30)) + sum(parts[at : at + rng.randrange(1, 4)], []) + words(rng, rng.randrange(30)))
+    found = substring_dedup.repeated_passages(spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id long, text string")).collect()
+    gone = {k: set() for k in range(len(texts))}
+    for r in found:
+        if r.removed:
+            gone[r.doc_id].update(range(r.first_word, r.first_word + r.n_words))
+    left = [" ".join("|" if k in gone[d] else w for k, w in enumerate(t)) for d, t in enumerate(texts)]
+    for r in found:
+        if r.removed:
+            assert " ".join(texts[r.doc_id][r.first_word : r.first_word + r.n_words]) in left[r.kept_in], r
+    assert all(any(" ".join(part) in text for text in left) for part in parts)
+    assert sum(map(len, gone.values())) > 0.8 * (sum(map(len, texts)) - len({w for t in texts for w in t}))
+
+
 def test_empty_table(spark):
     assert substring_dedup.repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
