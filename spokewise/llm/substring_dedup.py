@@ -6,11 +6,11 @@ around an anchor, ``LEAD`` of them before it. Texts that agree in 25 words have
 words: with a Jaccard similarity of 0.8 over five-word runs, so few words differ that 25 others agree in a
 row. (Words are runs between white space, with A to Z lower-cased.)
 
-A paragraph whose anchor stands in several documents gets a MinHash signature of its five-word runs. Under its
-anchor it goes by several keys: the anchor alone, each band of ``ROWS`` minima, and all its runs together. Every
-paragraph is compared with the first one of each of its keys, that of the smallest document. The anchor alone is enough
-unless an earlier document quotes a few words of the passage. Such a quote differs in most of the paragraph, so it
-takes the first place under some bands at most, and never under the key of all runs of a longer copy.
+A paragraph whose anchor stands in several documents is compared with the anchor's first place, that in the smallest
+document. This is enough unless that document only quotes a few words of the passage. So paragraphs that differ from the
+first one also get a MinHash signature of their five-word runs, and are compared with the first place of each band of
+``ROWS`` minima, and of all their runs together. A quote takes the first place under some bands at most, and under all
+runs never that of a longer copy.
 
 Both texts are followed word by word to both sides as far as they agree. Stretches that agree with one document
 are joined across differing words while the whole has a similarity of ``PERCENT`` per cent or more, and count
@@ -83,15 +83,15 @@ def _listed(column: pa.Array, block) -> tuple[np.ndarray, pa.Array]:
 
 
 def paragraph_keys(runs: np.ndarray, anchor: np.ndarray) -> np.ndarray:
-    """The keys of paragraphs, (paragraphs, 2 + bands), from the hashes of their five-word runs and of their anchors."""
+    """The keys of paragraphs, (paragraphs, 1 + bands), from the hashes of their five-word runs and of their anchors."""
     lowest = np.stack([(runs * h).min(axis=1) for h in _HASHES], axis=1).reshape(len(runs), BANDS, ROWS)
     bands = mix(lowest * np.arange(1, 2 * ROWS, 2, dtype=np.uint64)).sum(axis=2)
-    keys = np.hstack([np.zeros((len(runs), 1), np.uint64), mix(runs).sum(axis=1, keepdims=True), bands])
+    keys = np.hstack([mix(runs).sum(axis=1, keepdims=True), bands])
     return mix(mix(keys + np.arange(keys.shape[1], dtype=np.uint64)) ^ anchor.astype(np.uint64)[:, None])
 
 
 def _keys(docs: DataFrame, held: DataFrame) -> DataFrame:
-    """(doc_id, version, place, key) of the paragraphs at the given anchors."""
+    """(doc_id, version, place, anchor, keys) of the paragraphs at the given anchors."""
     lists = held.groupBy("doc_id", "version").agg(F.collect_list(F.struct("place", "anchor")).alias("places"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,20 +105,28 @@ def _keys(docs: DataFrame, held: DataFrame) -> DataFrame:
                     # A paragraph that its text cuts short repeats its outer run, which changes no minimum.
                     at = np.clip(at, first[part][:, None], first[part + 1][:, None] - 1)
                     keys = paragraph_keys(runs[at], anchor.to_numpy())
-                    row = pa.array(np.repeat(np.arange(len(part)), keys.shape[1]))
-                    own = [batch.column(c).take(pa.array(part + block.first)).take(row) for c in (0, 1)]
-                    yield pa.RecordBatch.from_arrays([*own, place.take(row), pa.array(keys.ravel().view(np.int64))], ["doc_id", "version", "place", "key"])
+                    lists = pa.ListArray.from_arrays(np.arange(0, keys.size + 1, keys.shape[1], dtype=np.int32), keys.ravel().view(np.int64))
+                    own = [batch.column(c).take(pa.array(part + block.first)) for c in (0, 1)]
+                    yield pa.RecordBatch.from_arrays([*own, place, anchor, lists], ["doc_id", "version", "place", "anchor", "keys"])
 
     texts = docs.join(lists, ["doc_id", "version"]).dropDuplicates(["doc_id", "version"]).select("doc_id", "version", "text", "places")
-    return texts.mapInArrow(run, "doc_id long, version int, place int, key long")
+    return texts.mapInArrow(run, "doc_id long, version int, place int, anchor long, keys array<long>")
+
 
+def _first(keys: DataFrame, key: str, *more: str) -> DataFrame:
+    """Each place after the first document of its key, with the first place, ``kept``."""
+    first = keys.groupBy(key).agg(F.min(F.struct("doc_id", "version", "place", *more)).alias("kept"), F.max("doc_id").alias("high"))
+    return keys.join(first.where("kept.doc_id < high").drop("high"), key).where("doc_id > kept.doc_id")
 
-def _candidates(keys: DataFrame) -> DataFrame:
-    """Each paragraph with the first one of each of its keys, if that stands in an earlier document."""
-    place = F.struct("doc_id", "version", "place")
-    first = keys.groupBy("key").agg(F.min(place).alias("kept"), F.max("doc_id").alias("high")).where("kept.doc_id < high").drop("high")
-    later = keys.join(first, "key").where("doc_id > kept.doc_id")
-    return later.select("doc_id", "version", "place", F.col("kept.doc_id").alias("kept_in"), F.col("kept.version").alias("kept_version"), F.col("kept.place").alias("kept_place")).distinct()
+
+def _candidates(paragraphs: DataFrame) -> DataFrame:
+    """Paragraphs with places of earlier documents to compare them with."""
+    whole = paragraphs.withColumn("whole", F.col("keys")[0])
+    anchored = _first(whole, "anchor", "whole").select("doc_id", "version", "place", "kept", F.when(F.col("whole") != F.col("kept.whole"), F.col("keys")).alias("keys")).checkpoint()
+    other = _first(anchored.where("keys is not null").select("doc_id", "version", "place", F.explode("keys").alias("key")), "key")
+    kept = [F.col(f"kept.{c}").alias(name) for c, name in (("doc_id", "kept_in"), ("version", "kept_version"), ("place", "kept_place"))]
+    columns = ["doc_id", "version", "place", *kept]
+    return anchored.select(columns).unionByName(other.select(columns)).distinct()
 
 
 def _ends(later: DataFrame) -> DataFrame:
@@ -253,9 +261,12 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     keys = _keys(docs, places.join(shared, "anchor")).checkpoint()
     del places, shared  # and with them their files
     release(docs.sparkSession)
-    ends = _ends(_candidates(keys)).checkpoint()
+    candidates = _candidates(keys).checkpoint()
     del keys
     release(docs.sparkSession)
+    ends = _ends(candidates).checkpoint()
+    del candidates
+    release(docs.sparkSession)
     words = _surroundings(docs, ends).checkpoint()
     release(docs.sparkSession)
     found = _longest(_matches(docs, ends.join(words, ["kept_in", "kept_version", "kept_place"])).distinct()).checkpoint()
