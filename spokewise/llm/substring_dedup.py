@@ -256,13 +256,13 @@ def _clustered(matches: DataFrame) -> DataFrame:
 def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Every place of a passage that documents share: doc_id, first_word, n_words, passage_id, kept_in, removed."""
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.hash(text).alias("version"), F.col(text).alias("text")).where("doc_id is not null and text is not null")
-    places = _places(docs).checkpoint()
+    # Most anchors stand in one document only, so finding places a second time costs less than keeping all of them on disk.
+    places = _places(docs)
     shared = places.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("anchor")
     keys = _keys(docs, places.join(shared, "anchor")).checkpoint()
-    del places, shared  # and with them their files
     release(docs.sparkSession)
     candidates = _candidates(keys).checkpoint()
-    del keys
+    del keys  # and with it its files
     release(docs.sparkSession)
     ends = _ends(candidates).checkpoint()
     del candidates
