@@ -119,10 +119,14 @@ def _first(keys: DataFrame, key: str, *more: str) -> DataFrame:
     return keys.join(first.where("kept.doc_id < high").drop("high"), key).where("doc_id > kept.doc_id")
 
 
-def _candidates(paragraphs: DataFrame) -> DataFrame:
+def _anchored(paragraphs: DataFrame) -> DataFrame:
+    """Paragraphs with the first place of their anchor, and with their keys if they differ from the paragraph there."""
+    found = _first(paragraphs.withColumn("whole", F.col("keys")[0]), "anchor", "whole")
+    return found.select("doc_id", "version", "place", "kept", F.when(F.col("whole") != F.col("kept.whole"), F.col("keys")).alias("keys"))
+
+
+def _candidates(anchored: DataFrame) -> DataFrame:
     """Paragraphs with places of earlier documents to compare them with."""
-    whole = paragraphs.withColumn("whole", F.col("keys")[0])
-    anchored = _first(whole, "anchor", "whole").select("doc_id", "version", "place", "kept", F.when(F.col("whole") != F.col("kept.whole"), F.col("keys")).alias("keys")).checkpoint()
     other = _first(anchored.where("keys is not null").select("doc_id", "version", "place", F.explode("keys").alias("key")), "key")
     kept = [F.col(f"kept.{c}").alias(name) for c, name in (("doc_id", "kept_in"), ("version", "kept_version"), ("place", "kept_place"))]
     columns = ["doc_id", "version", "place", *kept]
@@ -261,9 +265,12 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     shared = places.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("anchor")
     keys = _keys(docs, places.join(shared, "anchor")).checkpoint()
     release(docs.sparkSession)
-    candidates = _candidates(keys).checkpoint()
+    anchored = _anchored(keys).checkpoint()
     del keys  # and with it its files
     release(docs.sparkSession)
+    candidates = _candidates(anchored).checkpoint()
+    del anchored
+    release(docs.sparkSession)
     ends = _ends(candidates).checkpoint()
     del candidates
     release(docs.sparkSession)
