@@ -3,7 +3,7 @@
 A document's set holds its distinct runs of ``SHINGLE`` words (white space apart, A to Z
 lower-cased); one of fewer words has its whole sequence as its only run. Documents link when their
 sets' Jaccard similarity is at least ``PERCENT`` per cent. A null text, or one without a word, has
-an empty set and links with nothing, and so does a document without an id.
+an empty set and links with nothing, and so does a document without an id. Ids are whole numbers.
 
 Sets are put into bands of like size, such that similar sets share a band or are neighbours. Within
 a band, similarity bounds in how many shingles two sets differ. The domain of shingle hashes is cut
