@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +37,8 @@ PARTS = 3
 # There is one partition more than needed for every so many differences.
 SPARE = 12
 SKETCH = 1024
+# Signatures are shuffled in so many shares, one after the other, so that only one share is on disk at a time.
+SHARES = 2
 # Characters of a cluster that are compared with each other at a time.
 COMPARED = 48_000_000
 
@@ -119,13 +121,16 @@ def combined(given: np.ndarray, sets: np.ndarray) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(names[k : k + 500_000]), pa.array(members[k : k + 500_000])], ["signature", "set"])
 
 
-def _signature_rows(docs: DataFrame, size: int, percent: int) -> DataFrame:
+def _signature_rows(docs: DataFrame, size: int, percent: int, share: int = 0, shares: int = 1) -> DataFrame:
+    """(signature, set) rows that join the sets which have a signature of this share in common."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found: dict[int, np.ndarray] = {}
             for _, hashes in sets_of(batch.column(0), size):
                 if len(hashes) and (key := set_id(hashes)) not in found:
-                    found[key] = signatures(hashes, percent)
+                    own = signatures(hashes, percent)
+                    found[key] = own[own % np.uint64(shares) == share]
             if found:
                 yield from combined(np.concatenate([*found.values()]), np.repeat(np.array([*found], np.int64), [len(s) for s in found.values()]))
 
@@ -167,7 +172,11 @@ def classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: i
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set", "chars"])
 
     rows = docs.withColumn("doc_id", F.col("doc_id").cast("long")).mapInArrow(measure, "doc_id long, n_shingles long, set long, chars long").checkpoint()
-    clusters = components(stars(_signature_rows(docs.where("doc_id is not null"), size, percent), "signature", "set"))
+    links = []
+    for share in range(SHARES):
+        links.append(stars(_signature_rows(docs.where("doc_id is not null"), size, percent, share, SHARES), "signature", "set"))
+        release(docs.sparkSession)
+    clusters = components(reduce(DataFrame.unionByName, links))
     sets = rows.where("doc_id is not null and set is not null").groupBy("set").agg(F.min("doc_id").alias("doc_id"), F.max("chars").alias("chars"))
     members = sets.join(clusters.withColumnRenamed("node", "set"), "set").select("doc_id", "component", "chars").checkpoint()
     release(docs.sparkSession)

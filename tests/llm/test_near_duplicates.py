@@ -70,3 +70,10 @@ def test_components_of_paths_and_stars(spark):
     links = [(k + 1, k) for k in range(100, 160)] + [(5, k) for k in range(6, 40)] + [(3, 5), (70, 71)]
     found = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert found == {**{k: 100 for k in range(100, 161)}, **{k: 3 for k in [3, *range(5, 40)]}, 70: 70, 71: 70}
+
+
+def test_signatures_are_shuffled_in_shares(spark):
+    df = spark.createDataFrame([(t,) for t in made_up_texts()], "text string").coalesce(1)
+    shares = [near_duplicates._signature_rows(df, 4, 85, k, near_duplicates.SHARES) for k in range(near_duplicates.SHARES)]
+    whole = near_duplicates._signature_rows(df, 4, 85).count()
+    assert len(shares) > 1 and all(0 < share.count() < 0.7 * whole for share in shares)
