@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.functions.measures import discount_pct_of, money_sum
-from spokewise.plans.sales import completed_orders, completed_sales, order_totals, totals_by
+from spokewise.plans.sales import completed_orders, completed_products, order_totals, totals_by
 from spokewise.plans.shipping import bi_delayed_shipments
 from spokewise.tables import Tables
 
@@ -17,7 +17,7 @@ from spokewise.tables import Tables
 def bi_brand(t: Tables) -> DataFrame:
     """Units and net revenue per brand name; revenue descending."""
     return (
-        completed_sales(t)
+        completed_products(t)
         .groupBy("brand_name")
         .agg(F.sum("quantity").cast("long").alias("Units_Sold"), money_sum("revenue").alias("Net_Revenue"))
         .orderBy(F.desc("Net_Revenue"))
@@ -28,7 +28,7 @@ def bi_category(t: Tables) -> DataFrame:
     """Orders (an order spanning categories counts in each), units, net revenue and mean discount
     per category; revenue descending."""
     return (
-        totals_by(completed_sales(t), ["category_name"])
+        totals_by(completed_products(t), ["category_name"])
         .select(
             "category_name",
             F.col("orders").alias("Orders"),
@@ -55,7 +55,7 @@ def bi_product(t: Tables) -> DataFrame:
     """Units and net revenue for every sold (product, brand, category, model year); revenue
     descending."""
     return (
-        completed_sales(t)
+        completed_products(t)
         .groupBy("product_name", "brand_name", "category_name", "model_year")
         .agg(F.sum("quantity").cast("long").alias("Units_Sold"), money_sum("revenue").alias("Net_Revenue"))
         .orderBy(F.desc("Net_Revenue"))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokewise.functions.measures import SUM_MONEY, avg_discount_pct, discount_pct_of, money_sum, pct_of
-from spokewise.plans.common import measured_lines, sales_lines, sales_order_rollup
+from spokewise.plans.common import measured_lines, sales_facts, sales_lines, sales_order_rollup, sales_product_lines
 from spokewise.schema import COMPLETED
 from spokewise.tables import Tables
 
@@ -35,9 +35,14 @@ def completed_orders(t: Tables) -> DataFrame:
     return sales_order_rollup(t, completed=True)
 
 
+def completed_products(t: Tables) -> DataFrame:
+    """Lines of completed sales with their product, brand and category."""
+    return sales_product_lines(t, completed=True)
+
+
 def sales_row_counts(t: Tables) -> DataFrame:
     """Rows of the wide sales table, rows of its completed part and distinct completed orders."""
-    s = sales_master(t)
+    s = sales_facts(t)
     done = F.col("order_status") == COMPLETED
     return s.agg(
         F.count(F.lit(1)).alias("sales_rows"),
@@ -129,7 +134,7 @@ def _completed_by(t: Tables, keys: list[str], with_units: bool = True) -> DataFr
     aggs = [money_sum("revenue").alias("revenue")]
     if with_units:
         aggs.append(F.sum("quantity").cast("long").alias("units"))
-    return completed_sales(t).groupBy(*keys).agg(*aggs)
+    return completed_products(t).groupBy(*keys).agg(*aggs)
 
 
 def completed_store_revenue(t: Tables) -> DataFrame:
@@ -167,7 +172,7 @@ def brand_unit_share(t: Tables) -> DataFrame:
 
     The total is a window over the per-brand rows only.
     """
-    per_brand = completed_sales(t).groupBy("brand_name").agg(F.sum("quantity").cast("long").alias("units"))
+    per_brand = completed_products(t).groupBy("brand_name").agg(F.sum("quantity").cast("long").alias("units"))
     total = F.sum("units").over(Window.partitionBy())
     return per_brand.select("brand_name", "units", pct_of("units", total, 1).alias("share_pct"))
 
@@ -210,7 +215,7 @@ def completed_staff_performance(t: Tables) -> DataFrame:
 
 def model_year_revenue(t: Tables) -> DataFrame:
     """Completed revenue and units per product model year; year ascending."""
-    s = completed_sales(t).filter(F.col("model_year").isNotNull())
+    s = completed_products(t).filter(F.col("model_year").isNotNull())
     return (
         s.groupBy("model_year")
         .agg(money_sum("revenue").alias("revenue"), F.sum("quantity").cast("long").alias("units"))
@@ -222,7 +227,7 @@ def top_products_by_revenue(t: Tables, n: int = 10) -> DataFrame:
     """The n (product name, brand, category) groups with the highest completed revenue."""
     keys = ["product_name", "brand_name", "category_name"]
     return (
-        completed_sales(t)
+        completed_products(t)
         .groupBy(*keys)
         .agg(money_sum("revenue").alias("revenue"), F.sum("quantity").cast("long").alias("units"))
         .orderBy(F.desc_nulls_last("revenue"), *[F.asc(k) for k in keys])
