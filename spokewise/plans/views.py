@@ -43,10 +43,11 @@ def vw_order_details(t: Tables) -> DataFrame:
     stores = t.dim(
         "stores", t.clean("stores").select("store_id", "store_name", F.col("state").alias("store_state"))
     )
-    orders = t.orders.join(cust, "customer_id").join(stores, "store_id").join(staff_dim(t), "staff_id")
+    orders = t.orders.join(cust, "customer_id")
     products = product_dim(t).select("product_id", "product_name", "brand_name", "category_name")
-    lines = t.lines.join(products, "product_id")
-    return lines.join(orders, "order_id").select(
+    # The small tables come last, so their names are not shuffled.
+    lines = t.lines.join(orders, "order_id").join(products, "product_id")
+    return lines.join(stores, "store_id").join(staff_dim(t), "staff_id").select(
         "order_id",
         "order_date",
         "required_date",
