@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.plans import extracts, sales
+from spokewise.plans.common import store_completed_sales
 from spokewise.plans.segmentation import segmented_customers
+from spokewise.session import ensure_checkpoint_dir, scratch_path
 from spokewise.sources.csv import read_csv_text, write_csv
 from spokewise.tables import Tables
 
@@ -22,6 +25,14 @@ INSIGHT_FILES = (
 EXTRACT_FILES = ("brand", "category", "monthly_trend", "product", "staff", "store", "delayed_shipments")
 
 
+def with_stored_sales(t: Tables) -> Tables:
+    """The tables with completed sales worked out once for all files; a bundle that has them stays as it is."""
+    if t.completed_facts is not None:
+        return t
+    ensure_checkpoint_dir(t.spark)
+    return store_completed_sales(t, scratch_path(t.spark, "spokewise", f"completed-sales-{uuid.uuid4().hex}"))
+
+
 def _write_and_count(t: Tables, frames: dict[str, DataFrame], folder: str) -> DataFrame:
     """Write each frame as ``<folder>/<name>`` and count the data rows read back from it."""
     base = folder.rstrip("/")
@@ -49,10 +60,11 @@ def insight_tables(t: Tables, k: int = 4, seed: int = 42, n_init: int = 10, max_
 
 def export_insights(t: Tables, folder: str, **kmeans) -> DataFrame:
     """Write the five insight tables as delimited files with headers; ``file_name, row_count``."""
-    return _write_and_count(t, insight_tables(t, **kmeans), folder)
+    return _write_and_count(t, insight_tables(with_stored_sales(t), **kmeans), folder)
 
 
 def export_bi_extracts(t: Tables, folder: str) -> DataFrame:
     """Write the seven dashboard extracts as delimited files with headers; ``file_name, row_count``."""
+    t = with_stored_sales(t)
     frames = {name: extracts.EXTRACTS[name](t) for name in EXTRACT_FILES}
     return _write_and_count(t, frames, folder)
