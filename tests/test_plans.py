@@ -5,7 +5,8 @@ from __future__ import annotations
 
 import pytest
 
-from spokewise.plans import behaviour, extracts, inventory, reports, sales, shipping, views
+from spokewise.plans import behaviour, customers, extracts, inventory, reports, sales, segmentation, shipping, views
+from spokewise.sources.exports import with_stored_sales
 from spokewise.tables import read_tables
 
 
@@ -119,6 +120,55 @@ def test_joins_on_hot_keys_can_be_split(spark, small_dir, build, key):
     assert joins and all(side == "Exchange" for join in joins for side in join)
 
 
+@pytest.mark.parametrize("build", [sales.completed_sales, sales.sales_master, views.vw_order_details])
+def test_names_of_small_tables_are_not_shuffled(spark, small_dir, build):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = _shuffled_columns(build(read_tables(spark, small_dir)))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "order_id" in shuffled
+    assert not shuffled & {"product_name", "brand_name", "category_name", "store_name", "staff_name"}
+
+
+def _shuffled_columns(df) -> set[str]:
+    out = set()
+
+    def walk(node):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return walk(node.initialPlan())
+        if node.nodeName() == "Exchange":
+            out.update(node.output().apply(i).name() for i in range(node.output().size()))
+        for i in range(node.children().size()):
+            walk(node.children().apply(i))
+
+    walk(df._jdf.queryExecution().executedPlan())
+    return out
+
+
+def test_customers_meet_one_row_of_lifetime_value_each(spark, small_dir):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spokewise.broadcastMaxBytes": "0"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        joins = _shuffled_joins(customers.customer_ltv(read_tables(spark, small_dir)), "customer_id")
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    assert [left for left, _ in joins] == ["HashAggregate"]
+
+
+def test_features_and_exports_work_out_sales_once(spark, small_dir):
+    t = read_tables(spark, small_dir)
+    assert "order_lines.parquet" not in _plan(segmentation.segment_features_of(t))
+    stored = with_stored_sales(t)
+    for build in (*extracts.EXTRACTS.values(), sales.completed_store_revenue, customers.customer_ltv):
+        assert "order_lines.parquet" not in _plan(build(stored))
+    assert sorted(extracts.bi_store(stored).collect()) == sorted(extracts.bi_store(t).collect())
+
+
 def test_low_stock_gathers_no_detail_rows(spark, small_dir):
     # Single-partition exchanges carry partial counts only; the lowest rows are picked in every task first.
     plan = _plan(inventory.low_stock(read_tables(spark, small_dir)))
