@@ -173,3 +173,9 @@ def test_low_stock_gathers_no_detail_rows(spark, small_dir):
     # Single-partition exchanges carry partial counts only; the lowest rows are picked in every task first.
     plan = _plan(inventory.low_stock(read_tables(spark, small_dir)))
     assert "Window" not in plan and "TakeOrderedAndProject" in plan
+
+
+def test_removing_repeats_keeps_no_flags(spark, small_dir):
+    t = read_tables(spark, small_dir)
+    for rows in (t.lines, t.orders, t.stocks):
+        assert "valueSet" not in _shuffled_columns(rows)
