@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,7 +41,8 @@ def table_row_counts(spark: SparkSession, database: str) -> DataFrame:
 
 
 def catalog_tables(spark: SparkSession, database: str) -> Tables:
-    """The nine tables of the store database as a bundle."""
+    """The nine tables of the store database as a bundle. They were filled without repeated rows, so none are removed again."""
     from spokewise.tables import tables_from_frames
 
-    return tables_from_frames(spark, {name: spark.table(f"`{database}`.`{name}`") for name in TABLE_NAMES})
+    stored = tables_from_frames(spark, {name: spark.table(f"`{database}`.`{name}`") for name in TABLE_NAMES})
+    return replace(stored, distinct=True)

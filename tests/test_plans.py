@@ -3,11 +3,15 @@ pruning reach the scans, and order lines are combined on the map side before eve
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 import pytest
 
 from spokewise.plans import behaviour, customers, extracts, inventory, reports, sales, segmentation, shipping, views
+from spokewise.schema import SCHEMAS
+from spokewise.sources.catalog import catalog_tables, create_typed_tables
 from spokewise.sources.exports import with_stored_sales
-from spokewise.tables import read_tables
+from spokewise.tables import Tables, read_tables
 
 
 def _plan(df) -> str:
@@ -179,3 +183,13 @@ def test_removing_repeats_keeps_no_flags(spark, small_dir):
     t = read_tables(spark, small_dir)
     for rows in (t.lines, t.orders, t.stocks):
         assert "valueSet" not in _shuffled_columns(rows)
+
+
+def test_stored_tables_are_not_searched_for_repeats_again(spark, tmp_path):
+    # The lines of the second order are made up to come twice.
+    rows = {"order_lines": [(1, 1, 1, 2, Decimal(5), Decimal(0))] + 2 * [(2, 1, 1, None, Decimal(7), None)]}
+    t = Tables(spark, {name: spark.createDataFrame(rows.get(name, []), SCHEMAS[name]) for name in SCHEMAS})
+    assert sorted(map(tuple, t.lines.collect())) == sorted(set(rows["order_lines"]))
+    create_typed_tables(t, "no_repeats", str(tmp_path / "no_repeats"))
+    lines = catalog_tables(spark, "no_repeats").lines
+    assert "Aggregate" not in _plan(lines) and lines.count() == 2
