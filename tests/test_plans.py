@@ -193,3 +193,14 @@ def test_stored_tables_are_not_searched_for_repeats_again(spark, tmp_path):
     create_typed_tables(t, "no_repeats", str(tmp_path / "no_repeats"))
     lines = catalog_tables(spark, "no_repeats").lines
     assert "Aggregate" not in _plan(lines) and lines.count() == 2
+
+
+@pytest.mark.parametrize("build", [sales.completed_sales, extracts.bi_brand])
+def test_lines_are_shuffled_before_amounts_are_added(spark, small_dir, build):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "list_price" in (shuffled := _shuffled_columns(build(read_tables(spark, small_dir))))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert not shuffled & {"revenue", "net", "gross"}
