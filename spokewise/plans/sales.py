@@ -14,8 +14,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokewise.functions.measures import SUM_MONEY, avg_discount_pct, discount_pct_of, money_sum, pct_of
-from spokewise.plans.common import measured_lines, sales_facts, sales_lines, sales_order_rollup, sales_product_lines
+from spokewise.functions.measures import SUM_MONEY, avg_discount_pct, discount_pct_of, gross, money_sum, net, pct_of
+from spokewise.plans.common import sales_facts, sales_lines, sales_order_rollup, sales_product_lines
 from spokewise.schema import COMPLETED
 from spokewise.tables import Tables
 
@@ -189,7 +189,8 @@ def category_profitability(t: Tables) -> DataFrame:
     )
     # Repeated orders don't matter to a semi join; as they are, adaptive execution can split a hot order.
     done = t.raw("order_headers").filter(F.col("order_status") == COMPLETED).select("order_id")
-    lines = measured_lines(t).join(done, "order_id", "left_semi").join(cats, "product_id")
+    # Amounts are wider than the columns they come from, so they are worked out after the shuffle.
+    lines = t.lines.join(done, "order_id", "left_semi").join(cats, "product_id").withColumns({"net": net(), "gross": gross()})
     return (
         lines.groupBy("category_name")
         .agg(

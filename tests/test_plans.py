@@ -195,7 +195,7 @@ def test_stored_tables_are_not_searched_for_repeats_again(spark, tmp_path):
     assert "Aggregate" not in _plan(lines) and lines.count() == 2
 
 
-@pytest.mark.parametrize("build", [sales.completed_sales, extracts.bi_brand])
+@pytest.mark.parametrize("build", [sales.completed_sales, sales.category_profitability, extracts.bi_brand])
 def test_lines_are_shuffled_before_amounts_are_added(spark, small_dir, build):
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
