@@ -179,12 +179,6 @@ def test_low_stock_gathers_no_detail_rows(spark, small_dir):
     assert "Window" not in plan and "TakeOrderedAndProject" in plan
 
 
-def test_removing_repeats_keeps_no_flags(spark, small_dir):
-    t = read_tables(spark, small_dir)
-    for rows in (t.lines, t.orders, t.stocks):
-        assert "valueSet" not in _shuffled_columns(rows)
-
-
 def test_stored_tables_are_not_searched_for_repeats_again(spark, tmp_path):
     # The lines of the second order are made up to come twice.
     rows = {"order_lines": [(1, 1, 1, 2, Decimal(5), Decimal(0))] + 2 * [(2, 1, 1, None, Decimal(7), None)]}
@@ -195,6 +189,12 @@ def test_stored_tables_are_not_searched_for_repeats_again(spark, tmp_path):
     assert "Aggregate" not in _plan(lines) and lines.count() == 2
 
 
+def test_removing_repeats_keeps_no_flags(spark, small_dir):
+    t = read_tables(spark, small_dir)
+    for rows in (t.lines, t.orders, t.stocks):
+        assert "valueSet" not in _shuffled_columns(rows)
+
+
 @pytest.mark.parametrize("build", [sales.completed_sales, sales.category_profitability, extracts.bi_brand])
 def test_lines_are_shuffled_before_amounts_are_added(spark, small_dir, build):
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
@@ -204,3 +204,10 @@ def test_lines_are_shuffled_before_amounts_are_added(spark, small_dir, build):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert not shuffled & {"revenue", "net", "gross"}
+
+
+def test_stored_lifetime_values_carry_no_names(spark, small_dir):
+    t = read_tables(spark, small_dir)
+    wide, narrow = customers.customer_ltv(t), customers.customer_values(t)
+    assert not _shuffled_columns(narrow) & {"customer_name", "first_name", "city", "customer_city"}
+    assert sorted(map(tuple, narrow.collect())) == sorted(map(tuple, wide.select(narrow.columns).collect()))
