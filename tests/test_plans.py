@@ -11,7 +11,7 @@ from spokewise.plans import behaviour, customers, extracts, inventory, reports,
 from spokewise.schema import SCHEMAS
 from spokewise.sources.catalog import catalog_tables, create_typed_tables
 from spokewise.sources.exports import with_stored_sales
-from spokewise.tables import Tables, read_tables
+from spokewise.tables import FILE_PART_BYTES, FILE_PART_CONF, Tables, read_tables
 
 
 def _plan(df) -> str:
@@ -211,3 +211,17 @@ def test_stored_lifetime_values_carry_no_names(spark, small_dir):
     wide, narrow = customers.customer_ltv(t), customers.customer_values(t)
     assert not _shuffled_columns(narrow) & {"customer_name", "first_name", "city", "customer_city"}
     assert sorted(map(tuple, narrow.collect())) == sorted(map(tuple, wide.select(narrow.columns).collect()))
+
+
+def test_tasks_read_small_parts_of_files(spark, small_dir):
+    # A task keeps the rows of its part in memory while it combines repeats.
+    before = spark.conf.get(FILE_PART_CONF, None)
+    try:
+        spark.conf.unset(FILE_PART_CONF)
+        read_tables(spark, small_dir)
+        assert int(spark.conf.get(FILE_PART_CONF)) == FILE_PART_BYTES
+        spark.conf.set(FILE_PART_CONF, "64m")
+        read_tables(spark, small_dir)
+        assert spark.conf.get(FILE_PART_CONF) == "64m"
+    finally:
+        spark.conf.unset(FILE_PART_CONF) if before is None else spark.conf.set(FILE_PART_CONF, before)
