@@ -230,7 +230,8 @@ def monthly_revenue(t: Tables) -> DataFrame:
 def shipment_exceptions(t: Tables) -> DataFrame:
     """Orders shipped after their required date or not shipped at all, with customer and store.
 
-    Delay descending, unshipped (null delay) last.
+    Delay descending, unshipped (null delay) last. Equal delays are sorted by order, so that the many unshipped orders
+    are shared out among tasks.
     """
     o = t.clean_where(
         "order_headers", F.col("shipped_date").isNull() | (F.col("shipped_date") > F.col("required_date"))
@@ -249,7 +250,7 @@ def shipment_exceptions(t: Tables) -> DataFrame:
             F.datediff("shipped_date", "required_date").alias("days_delayed"),
             F.when(F.col("shipped_date").isNull(), "Not Shipped").otherwise("Delayed").alias("shipment_status"),
         )
-        .orderBy(F.desc_nulls_last("days_delayed"))
+        .orderBy(F.desc_nulls_last("days_delayed"), "order_id")
     )
 
 

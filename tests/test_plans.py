@@ -6,6 +6,7 @@ from __future__ import annotations
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from spokewise.plans import behaviour, customers, extracts, inventory, reports, sales, segmentation, shipping, views
 from spokewise.schema import SCHEMAS
@@ -225,3 +226,15 @@ def test_tasks_read_small_parts_of_files(spark, small_dir):
         assert spark.conf.get(FILE_PART_CONF) == "64m"
     finally:
         spark.conf.unset(FILE_PART_CONF) if before is None else spark.conf.set(FILE_PART_CONF, before)
+
+
+def test_unshipped_orders_are_sorted_in_several_tasks(spark, small_dir):
+    t = read_tables(spark, small_dir)
+    frames = t.frames | {"order_headers": t.raw("order_headers").withColumn("shipped_date", F.lit(None).cast("date"))}
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        sizes = reports.shipment_exceptions(Tables(spark, frames)).rdd.glom().map(len).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+    assert 0 < max(sizes) < sum(sizes) / 2
