@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokewise.functions.measures import full_name, money_sum, pct_of, rounded_money
-from spokewise.plans.common import line_rollup_aggs, measured_lines, product_dim, stores_dim
+from spokewise.plans.common import line_rollup_aggs, measured_lines, product_dim, stores_dim, with_known_order
 from spokewise.schema import COMPLETED
 from spokewise.tables import Tables
 
@@ -62,9 +62,8 @@ def discount_depth_by_brand(t: Tables) -> DataFrame:
     share of the brand's units.
 
     Lines are rolled up per (order, brand, level) with a map-side partial step, and only then
-    checked against the orders (a semi join at rollup grain), so the order count is a plain count
-    and no shuffle carries raw lines past deduplication. The share is taken over the final small
-    table.
+    checked against the orders, so the order count is a plain count and no shuffle carries raw
+    lines past deduplication. The share is taken over the final small table.
     """
     brands = product_dim(t, brand=True, category=False).select("product_id", "brand_name")
     level = (F.col("discount") * F.lit(100)).cast("int").alias("discount_pct")
@@ -73,9 +72,8 @@ def discount_depth_by_brand(t: Tables) -> DataFrame:
         .join(brands, "product_id")
         .groupBy("order_id", "brand_name", level)
         .agg(*line_rollup_aggs())
-        .join(t.orders.select("order_id"), "order_id", "left_semi")
     )
-    per_level = per_order.groupBy("brand_name", "discount_pct").agg(
+    per_level = with_known_order(t, per_order).groupBy("brand_name", "discount_pct").agg(
         F.count(F.lit(1)).alias("orders"),
         F.sum("units").cast("long").alias("units_sold"),
         money_sum("net").alias("net"),

@@ -238,3 +238,9 @@ def test_unshipped_orders_are_sorted_in_several_tasks(spark, small_dir):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", before)
     assert 0 < max(sizes) < sum(sizes) / 2
+
+
+def test_ids_without_an_order_are_counted_before_rollups_are_shuffled(spark, small_dir):
+    # Adaptive execution can then leave the rollups, which may be as many as the lines, where they are.
+    plan = _plan(behaviour.discount_depth_by_brand(read_tables(spark, small_dir)))
+    assert "LeftAnti" in plan and "REBALANCE_PARTITIONS_BY_NONE" in plan
