@@ -263,7 +263,11 @@ def repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     # Most anchors stand in one document only, so finding places a second time costs less than keeping all of them on disk.
     places = _places(docs)
     shared = places.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("anchor")
-    keys = _keys(docs, places.join(shared, "anchor")).checkpoint()
+    # The shared ones are stored, so all the others are off the disk before texts are shuffled.
+    held = places.join(shared, "anchor").checkpoint()
+    release(docs.sparkSession)
+    keys = _keys(docs, held).checkpoint()
+    del held
     release(docs.sparkSession)
     anchored = _anchored(keys).checkpoint()
     del keys  # and with it its files

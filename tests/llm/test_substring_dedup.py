@@ -106,5 +106,13 @@ def test_removed_passages_stand_whole_where_they_are_kept(spark):
     assert sum(map(len, gone.values())) > 0.8 * (sum(map(len, texts)) - len({w for t in texts for w in t}))
 
 
+def test_unshared_anchors_are_gone_before_texts_are_shuffled(spark, monkeypatch):
+    plans, keys = [], substring_dedup._keys
+    monkeypatch.setattr(substring_dedup, "_keys", lambda docs, held: plans.append(held._jdf.queryExecution().executedPlan().toString()) or keys(docs, held))
+    text = " ".join(words(random.Random(10), 60))
+    assert substring_dedup.repeated_passages(spark.createDataFrame([(1, text), (2, text)], "doc_id long, text string")).count() == 2
+    assert "ExistingRDD" in plans[0] and "MapInArrow" not in plans[0]  # stored rows
+
+
 def test_empty_table(spark):
     assert substring_dedup.repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
